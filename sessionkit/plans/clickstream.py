@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.functions.time import ntz_from_seconds, truncate_to_second, local_to_utc
-from sessionkit.operators import metrics
+from sessionkit.operators import cleaning, metrics
 from sessionkit.operators.keys import join_null_safe
 from sessionkit.operators.session_routes import (
     assign_session_ids,
@@ -701,3 +701,66 @@ SESSION_ROUTE_AGREEMENT_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS user_id,
        CAST(NULL AS TIMESTAMP) AS event_time, CAST(NULL AS VARCHAR) AS detail
 WHERE false"""
+
+
+# ---------------------------------------------------------------------------
+# Cleaning, delivery and approximate counts
+
+
+def click_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per event_id; client retries under new ids stay."""
+    return cleaning.drop_redelivered(click_events(spark, base_dir))
+
+
+CLICK_DEDUP_SQL = """
+SELECT DISTINCT event_id, category, product, user_id, event_time, event_type, received_at
+FROM click_events"""
+
+
+CONTENT = ["category", "product", "user_id", "event_time", "event_type"]
+
+
+def retry_collapse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per distinct event content with its lowest id and id count."""
+    out = cleaning.collapse_retries(click_events(spark, base_dir), CONTENT)
+    return out.select("event_id", *CONTENT, "copies")
+
+
+RETRY_COLLAPSE_SQL = """
+SELECT min(event_id) AS event_id, category, product, user_id, event_time, event_type,
+       count(DISTINCT event_id) AS copies
+FROM click_events GROUP BY category, product, user_id, event_time, event_type"""
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per UTC arrival day by delay band between event and arrival."""
+    return cleaning.late_arrivals(click_events(spark, base_dir), "event_time", "received_at")
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH d AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, event_time,
+         epoch_us(received_at)
+           - epoch_us(timezone('UTC', timezone('America/Los_Angeles', event_time))) AS delay
+  FROM click_events
+)
+SELECT day,
+       CASE WHEN event_time IS NULL THEN 'no time' WHEN delay < 0 THEN 'negative'
+            WHEN delay < 60000000 THEN '< 1 min' WHEN delay < 3600000000 THEN '1 min - 1 h'
+            WHEN delay < 86400000000 THEN '1 h - 1 d' ELSE '>= 1 d' END AS band,
+       count(*) AS rows
+FROM d GROUP BY ALL"""
+
+
+def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct non-NULL users per category (HyperLogLog++, 1% rsd)."""
+    ev = click_events(spark, base_dir)
+    return ev.groupBy("category").agg(
+        F.approx_count_distinct("user_id", rsd=0.01).alias("users")
+    )
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products holding at least 1% of their category's click rows."""
+    ev = click_events(spark, base_dir)
+    return cleaning.frequent_items(ev, ["category"], "product", 0.01)
