@@ -32,6 +32,8 @@ def join_null_safe(
         term = F.col(c).eqNullSafe(F.col(c + suffix))
         cond = term if cond is None else cond & term
     joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"):
+        return joined
     if how in ("inner", "left", "left_outer", "leftouter"):
         return joined.drop(*[c + suffix for c in on])
     if how in ("right", "right_outer", "rightouter"):

@@ -1,0 +1,67 @@
+"""A table kept as numbered versions plus a commit log, written only by Spark.
+
+Each step writes its whole result to ``<root>/versions/v=<n>`` and then
+appends one row ``(version, step)`` to ``<root>/log``. A version counts only
+once its log row exists, so a job that stops between the two writes redoes
+that step on restart and overwrites the half-finished version folder: steps
+apply exactly once. Reading a version back also cuts the lineage, so a long
+chain of steps never builds an ever-growing plan.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """Numbered versions of one table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+
+    def _version_path(self, version: int) -> str:
+        return os.path.join(self.root, "versions", f"v={version}")
+
+    @property
+    def _log_path(self) -> str:
+        return os.path.join(self.root, "log")
+
+    def log(self) -> DataFrame | None:
+        """Committed steps: ``version`` and ``step``; None before the first."""
+        try:
+            return self.spark.read.parquet(self._log_path)
+        except AnalysisException:
+            return None
+
+    def last_committed(self) -> tuple[int, int] | None:
+        """``(version, step)`` of the newest committed version, if any."""
+        log = self.log()
+        if log is None:
+            return None
+        row = log.agg(F.max(F.struct("version", "step")).alias("m")).first()
+        if row is None or row["m"] is None:
+            return None
+        return int(row["m"]["version"]), int(row["m"]["step"])
+
+    def read(self, version: int) -> DataFrame:
+        """The table as of ``version``."""
+        return self.spark.read.parquet(self._version_path(version))
+
+    def current(self) -> DataFrame | None:
+        """The newest committed version, or None."""
+        last = self.last_committed()
+        return None if last is None else self.read(last[0])
+
+    def commit(self, df: DataFrame, version: int, step: int) -> DataFrame:
+        """Write ``df`` as ``version`` for ``step``, log it, and read it back."""
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        entry = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"), F.lit(step).cast("long").alias("step")
+        )
+        entry.write.mode("append").parquet(self._log_path)
+        return self.read(version)
