@@ -153,14 +153,17 @@ def _second_table(
 ) -> DataFrame:
     """One row per (key, second): row count, inner break, first and last rule
     columns, and the carried flags and value sets."""
-    carry = _carry_aggs(flags, sets)
     if rule.row_rule is None:
+        carry = _carry_aggs(flags, sets)
         return rows.groupBy(*keys, SECOND).agg(
             F.count(F.lit(1)).alias(COUNT), F.lit(False).alias("_inner"), *carry
         )
     # Collapse exact copies first: partial aggregation runs before the shuffle.
-    collapsed = rows.groupBy(*keys, SECOND, tiebreak, *rule.rule_cols).agg(
-        F.count(F.lit(1)).alias(COUNT), *carry
+    # Set columns among the grouping columns need no aggregate at this level.
+    group = [*keys, SECOND, tiebreak, *rule.rule_cols]
+    outer_sets = {n: c for n, c in sets.items() if c not in group}
+    collapsed = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias(COUNT), *_carry_aggs(flags, outer_sets)
     )
     cols = [*rule.rule_cols, *rule.derived_cols]
     if rule.prepare is not None:
@@ -181,7 +184,12 @@ def _second_table(
         F.max("_inner").alias("_inner"),
         F.min_by(packed, F.col(tiebreak)).alias("_first"),
         F.max_by(packed, F.col(tiebreak)).alias("_last"),
-        *_merge_aggs(flags, sets),
+        *_merge_aggs(flags, outer_sets),
+        *[
+            F.collect_set(F.struct(F.col(c).alias("v"))).alias(n)
+            for n, c in sets.items()
+            if n not in outer_sets
+        ],
     ]
     return flagged.groupBy(*keys, SECOND).agg(*aggs)
 
@@ -223,9 +231,15 @@ def second_sessions(
         brk = brk | F.coalesce(across, F.lit(False))
     flagged = secs.withColumn("_prev_t", prev_t).withColumn("_brk", brk)
     running = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged.withColumn(
-        "session_no", F.sum(F.col("_brk").cast("long")).over(running)
-    ).withColumn("_start", F.max(F.when(F.col("_brk"), F.col(SECOND))).over(running))
+    # Both running aggregates share one window operator over the sorted key.
+    numbered = flagged.select(
+        "*",
+        F.sum(F.col("_brk").cast("long")).over(running).alias("session_no"),
+        F.max(F.when(F.col("_brk"), F.col(SECOND))).over(running).alias("_start"),
+    )
+    # Sessions are contiguous in time, so the end is a per-session maximum.
+    # Callers that only aggregate sessions never read it, and Catalyst prunes
+    # this window (and its sort) from their plans.
     ws = Window.partitionBy(*keys, "session_no")
     out = numbered.withColumn("_end", F.max(SECOND).over(ws))
     return out.select(
@@ -290,8 +304,8 @@ def summarize_seconds(
 ) -> DataFrame:
     """Aggregate a second-level session table to one row per session."""
     return secs.groupBy(*keys, "session_no").agg(
-        F.min("_start").alias("_start"),
-        F.max("_end").alias("_end"),
+        F.min(SECOND).alias("_start"),
+        F.max(SECOND).alias("_end"),
         F.sum(COUNT).alias("events"),
         *[F.max(f).alias(f) for f in flags],
     ).withColumn("duration", F.col("_end") - F.col("_start"))

@@ -612,22 +612,21 @@ def user_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessionize each user across all categories at 300 s gaps."""
     rows = with_seconds(_events(spark, base_dir), "event_time")
     secs = second_sessions(rows, ["user_id"], rule=gap_rule(GAP), sets={"_cats": "category"})
-    visits = summarize_seconds(secs, ["user_id"])
-    cats = (
-        secs.select("user_id", "session_no", F.explode("_cats").alias("_c"))
-        .select("user_id", "session_no", F.col("_c.v").alias("_cat"))
-        .where(F.col("_cat").isNotNull())
-        .distinct()
-        .groupBy("user_id", "session_no")
-        .agg(F.array_sort(F.collect_list("_cat")).alias("categories"))
+    # One aggregation per visit over the seconds exploded by category: the
+    # row count is taken once per second (position 0), categories are a set.
+    exploded = secs.select("user_id", "session_no", SECOND, "_n", F.posexplode("_cats"))
+    visits = exploded.groupBy("user_id", "session_no").agg(
+        F.min(SECOND).alias("_start"),
+        F.max(SECOND).alias("_end"),
+        F.sum(F.when(F.col("pos") == 0, F.col("_n"))).alias("events"),
+        F.array_sort(F.collect_set(F.col("col.v"))).alias("categories"),
     )
-    out = join_null_safe(visits, cats, ["user_id", "session_no"], "left")
-    return out.select(
+    return visits.select(
         "user_id",
         F.col("session_no").alias("visit_no"),
         ntz_from_seconds("_start").alias("visit_start"),
         ntz_from_seconds("_end").alias("visit_end"),
-        F.coalesce(F.col("categories"), F.array().cast("array<string>")).alias("categories"),
+        "categories",
         "events",
     )
 
