@@ -315,26 +315,32 @@ def score_snapshot_upsert(
 def merge_arrival_days(events: DataFrame, state_dir: str, gap: int = GAP) -> DataFrame:
     """Keep a gap-session table up to date, one UTC arrival day at a time.
 
-    Each day's rows are merged into the stored sessions (only keys present
-    that day are touched) and the new version is committed with the day as
-    its step, so a restart resumes after the last merged day. Returns the
-    session table with session numbers.
+    The events are first staged once under ``state_dir``, partitioned by
+    arrival day, so each step reads only its own day. Each day's rows are
+    merged into the stored sessions (only keys present that day are touched)
+    and the new version is committed with the day as its step, so a restart
+    resumes after the last merged day. Returns the session table with
+    session numbers.
     """
     spark = events.sparkSession
-    table = VersionedTable(spark, state_dir)
-    day = utc_day(F.col("received_at"))
+    table = VersionedTable(spark, os.path.join(state_dir, "sessions"))
+    staged_path = os.path.join(state_dir, "arrivals")
     last = table.last_committed()
     done = None if last is None else last[1]
     stored = None if last is None else table.read(last[0])
     version = 0 if last is None else last[0]
+    day = F.unix_date(utc_day(F.col("received_at")))
+    staged = events.select(*KEYS, "event_time", day.alias("_arrival_day"))
+    staged.write.mode("overwrite").partitionBy("_arrival_day").parquet(staged_path)
+    arrivals = spark.read.parquet(staged_path)
     # One row per arrival day: bounded by the calendar, drives the loop.
     days = [
         r[0]
-        for r in events.select(F.unix_date(day).alias("d")).distinct().orderBy("d").collect()
+        for r in arrivals.select("_arrival_day").distinct().orderBy("_arrival_day").collect()
         if r[0] is not None and (done is None or r[0] > done)
     ]
     for d in days:
-        batch = events.where(F.unix_date(day) == d)
+        batch = arrivals.where(F.col("_arrival_day") == d)
         version += 1
         stored = table.commit(merge_batch(stored, batch, KEYS, gap), version, int(d))
     if stored is None:

@@ -137,7 +137,7 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
         ).collect()
     }
     assert got == want
-    steps = [r.step for r in VersionedTable(spark, state).log().collect()]
+    steps = [r.step for r in VersionedTable(spark, os.path.join(state, "sessions")).log().collect()]
     assert len(steps) == len(set(steps))
 
 
