@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.rounding import mean_half_up
+from sessionkit.operators.sessions import change_rule, second_sessions, with_seconds
 
 # Duration bands of the session report, as (label, lower bound inclusive).
 # '1 - 5 min' includes both 60 s and 300 s.
@@ -137,3 +138,21 @@ def duration_percentiles(
     return sessions.groupBy(*by).agg(
         F.percentile_approx(F.col("duration"), list(quantiles), accuracy).alias("_q")
     )
+
+
+def time_spent(
+    events: DataFrame,
+    by: Sequence[str],
+    keys: Sequence[str],
+    item: str,
+    ts: str = "event_time",
+    tiebreak: str = "event_id",
+    rule=None,
+) -> DataFrame:
+    """Seconds per group and item over sessions of ``events`` (by default
+    split at 300 s gaps or where ``item`` changes within the key), each
+    session counted once per distinct item in it."""
+    secs = second_sessions(
+        with_seconds(events, ts), keys, tiebreak, rule or change_rule(item), sets={"_items": item}
+    )
+    return item_time_spent(secs, keys, by, "_items").withColumnRenamed("_item", item)

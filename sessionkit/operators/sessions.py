@@ -320,3 +320,46 @@ def sessions_output(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
         ntz_from_seconds("_end").alias("session_end"),
         *[c for c in summary.columns if c in ("duration", "events")],
     )
+
+
+def normalize_time(df: DataFrame, ts: str, source_tz: str | None = None) -> DataFrame:
+    """Replace ``ts`` by its value in whole seconds; with ``source_tz``, first
+    read it as wall-clock time in that zone and shift it to UTC."""
+    col = F.col(ts)
+    if source_tz is not None:
+        col = F.convert_timezone(F.lit(source_tz), F.lit("UTC"), col)
+    return df.withColumn(ts, ntz_from_seconds(epoch_seconds(col)))
+
+
+def sessionize_by_gap(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "event_time",
+    gap_seconds: int = 300,
+    tiebreak: str = "event_id",
+) -> DataFrame:
+    """Sessions broken at inactivity gaps of ``gap_seconds`` or more."""
+    return sessionize(df, keys, ts, tiebreak, gap_rule(gap_seconds))
+
+
+def sessionize_by_change(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str = "event_time",
+    column: str = "product",
+    tiebreak: str = "event_id",
+    gap_seconds: int = 300,
+    scope: str = "key",
+) -> DataFrame:
+    """Sessions broken at a gap or where ``column`` changes.
+
+    ``scope="key"`` compares with the previous event of the same key;
+    ``scope="global"`` with the event just before in the whole table.
+    """
+    if scope == "key":
+        rule = change_rule(column, gap_seconds)
+    elif scope == "global":
+        rule = table_change_rule(column, gap_seconds)
+    else:
+        raise ValueError("scope must be 'key' or 'global'")
+    return sessionize(df, keys, ts, tiebreak, rule)

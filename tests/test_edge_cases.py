@@ -210,3 +210,22 @@ def test_empty_input_keeps_schema(spark):
     out = sessionize(df, KEYS, rule=gap_rule())
     assert out.count() == 0
     assert out.columns[-3:] == ["session_no", "session_start", "session_end"]
+
+
+def test_named_entry_points(spark):
+    from sessionkit.operators.metrics import time_spent
+    from sessionkit.operators.session_routes import sessionize_grouped
+    from sessionkit.operators.sessions import (
+        normalize_time,
+        sessionize_by_change,
+        sessionize_by_gap,
+    )
+
+    df = events(spark, [(1, "a", 0, "x"), (2, "b", 10, "y"), (3, "a", 20, "x")])
+    assert sessions_of(sessionize_by_gap(df, KEYS)) == {"a": [[0, 20]], "b": [[10]]}
+    assert sessions_of(sessionize_by_change(df, KEYS, scope="global")) == {"a": [[0], [20]], "b": [[10]]}
+    assert sessionize_grouped(df, KEYS).count() == 3
+    spent = {r.product: r.seconds for r in time_spent(df, ["category"], KEYS, "product").collect()}
+    assert spent == {"x": 20, "y": 0}
+    shifted = normalize_time(df, "event_time", "America/Los_Angeles").first().event_time
+    assert shifted == BASE + dt.timedelta(hours=8)
