@@ -1,12 +1,12 @@
 """Table-wide order without one big partition.
 
 A window with an ORDER BY but no PARTITION BY moves every row into a single
-task. The helpers here give the same answers with a two-level plan: rows are
+task. The helpers here give the same answers with a plan in levels: rows are
 split into small blocks that are contiguous in the order, each block is
 handled by an ordinary partitioned window, and only one row per block (then
-one row per day) is combined across blocks. The day table is bounded by the
-number of calendar days the data spans, so broadcasting it is safe at any
-data volume.
+per minute, then per day) is carried across blocks. The day table is bounded
+by the number of calendar days the data spans, so broadcasting it is safe at
+any data volume.
 """
 
 from __future__ import annotations
@@ -25,6 +25,37 @@ SECONDS_PER_DAY = 86_400
 ID_BLOCK = 1 << 20
 
 
+def _previous(
+    items: DataFrame, order: Sequence[str], levels: Sequence[Sequence[str]], value: str
+) -> DataFrame:
+    """Add ``_prev``: ``value`` of the item just before in ``order``.
+
+    ``levels[0]`` partitions the items into blocks contiguous in the order;
+    each coarser level groups the blocks of the one before, and the last level
+    is empty (one partition over the coarsest groups). Within a block a
+    window gives the previous value; the first item of a block takes the last
+    value of the block before, found the same way one level up.
+    """
+    part = list(levels[0])
+    w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
+    items = items.withColumn("_pv", F.lag(value).over(w))
+    if not part:
+        return items.withColumnRenamed("_pv", "_prev")
+    items = items.withColumn("_first", F.row_number().over(w) == 1)
+    coarser = [c for level in levels[1:] for c in level]
+    group_cols = list(dict.fromkeys([*part, *coarser]))
+    last = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order]))
+    groups = items.groupBy(*group_cols).agg(last.alias(value))
+    groups = _previous(groups, part, levels[1:], value)
+    carry = groups.select(*part, F.col("_prev").alias("_pg"))
+    if len(levels) == 2:
+        # The coarsest groups are calendar days: bounded, safe to broadcast.
+        carry = F.broadcast(carry)
+    out = items.join(carry, part)
+    prev = F.when(F.col("_first"), F.col("_pg")).otherwise(F.col("_pv"))
+    return out.withColumn("_prev", prev).drop("_pv", "_first", "_pg")
+
+
 def previous_in_order(
     df: DataFrame,
     t: str,
@@ -38,39 +69,24 @@ def previous_in_order(
     ``t`` is a whole-seconds ``long``. Rows equal in ``(t, tiebreak)`` must be
     identical in ``values`` (copies); then their relative order does not
     matter. The first row of the table gets NULLs.
+
+    Levels: rows in blocks of one second and one id range, blocks per
+    minute, minutes per day, then days. A window never holds more than one
+    block of rows, one minute of blocks, one day of minutes, or the days of
+    the calendar.
     """
     vals = list(values)
-    packed = F.struct(*[F.col(v) for v in vals])
-    blk = F.floor(F.col(tiebreak) / F.lit(ID_BLOCK))
-    rows = df.withColumn("_blk", blk).withColumn("_day", F.floor(F.col(t) / SECONDS_PER_DAY))
-    wa = Window.partitionBy(t, "_blk").orderBy(tiebreak)
-    rows = rows.withColumn("_pv", F.lag(packed).over(wa)).withColumn(
-        "_first", F.row_number().over(wa) == 1
-    )
-    blocks = rows.groupBy("_day", t, "_blk").agg(
-        F.max_by(packed, F.col(tiebreak)).alias("_last")
-    )
-    wb = Window.partitionBy("_day").orderBy(t, "_blk")
-    blocks = blocks.withColumn("_pv_blk", F.lag("_last").over(wb)).withColumn(
-        "_first_blk", F.row_number().over(wb) == 1
-    )
-    days = blocks.groupBy("_day").agg(
-        F.max_by("_last", F.struct(F.col(t), F.col("_blk"))).alias("_last_day")
-    )
-    days = days.withColumn("_pv_day", F.lag("_last_day").over(Window.orderBy("_day")))
-    # One row per distinct day: bounded by the calendar, safe to broadcast.
-    blocks = blocks.join(F.broadcast(days.select("_day", "_pv_day")), "_day")
-    blocks = blocks.select(
-        t,
-        "_blk",
-        F.when(F.col("_first_blk"), F.col("_pv_day")).otherwise(F.col("_pv_blk")).alias("_pb"),
+    rows = (
+        df.withColumn("_v", F.struct(*[F.col(v) for v in vals]))
+        .withColumn("_blk", F.floor(F.col(tiebreak) / F.lit(ID_BLOCK)))
+        .withColumn("_min", F.floor(F.col(t) / 60))
+        .withColumn("_day", F.floor(F.col(t) / SECONDS_PER_DAY))
     )
-    out = rows.join(blocks, [t, "_blk"])
-    prev = F.when(F.col("_first"), F.col("_pb")).otherwise(F.col("_pv"))
-    out = out.withColumn("_prev", prev)
+    levels = [[t, "_blk"], ["_min"], ["_day"], []]
+    out = _previous(rows, [t, tiebreak], levels, "_v")
     for v in vals:
         out = out.withColumn(prefix + v, F.col("_prev").getField(v))
-    return out.drop("_blk", "_day", "_pv", "_first", "_pb", "_prev")
+    return out.drop("_v", "_blk", "_min", "_day", "_prev")
 
 
 def number_rows(
