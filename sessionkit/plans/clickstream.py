@@ -29,7 +29,6 @@ from sessionkit.operators.sessions import (
     second_sessions,
     session_summary,
     sessionize,
-    summarize_seconds,
     table_change_rule,
     with_seconds,
 )

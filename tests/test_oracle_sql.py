@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it returns what the SQL returns.
+"""Every query that has SQL beside it returns what the SQL returns.
 
 Runs on the smallest data folder and on the odd folder (NULLs, repeated rows
 and repeated keys).
