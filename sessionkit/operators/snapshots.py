@@ -1,9 +1,10 @@
 """Snapshot operators: latest-record marking, snapshot diff, validity history.
 
 Keys may repeat (several rows per key) and one key may hold a large share of
-the rows (a shared test account). Operators therefore collapse exact copies
-with partial aggregation first and never pair rows within a key: windows run
-over distinct rows and the diff is derived from per-key value summaries.
+the rows (a shared test account). Operators therefore aggregate per key with
+partial aggregation and join the small result back, instead of running a
+window over all of a key's rows, and never pair rows within a key: the diff
+is derived from per-key value summaries.
 """
 
 from __future__ import annotations
@@ -13,18 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_RECENT = "most_recent"
-COPIES = "_copies"
-
-
-def _collapse(df: DataFrame) -> DataFrame:
-    """One row per distinct row, with its number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+from sessionkit.operators.keys import join_null_safe
 
-
-def _expand(df: DataFrame) -> DataFrame:
-    """Repeat each collapsed row ``_copies`` times; ``_copy`` counts from 1."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))))
+MOST_RECENT = "most_recent"
 
 
 def mark_latest(
@@ -33,18 +25,17 @@ def mark_latest(
     """Keep every row; ``status`` is 'most_recent' on every row whose
     ``order_by`` is not NULL and equals the key's greatest, else ''.
 
-    NULL key values form a key of their own. The window runs over distinct
-    rows only, so a key with many copies of its rows stays small.
+    NULL key values form a key of their own. The greatest value per key is a
+    partial aggregation joined back on the key, so a key holding many rows
+    (or many copies of one row) is split by AQE on the row side.
     """
-    cols = df.columns
-    distinct = _collapse(df)
-    latest = F.max(order_by).over(Window.partitionBy(*keys))
-    marked = distinct.withColumn(
-        status,
-        F.when(F.col(order_by).isNotNull() & (F.col(order_by) == latest), F.lit(MOST_RECENT))
-        .otherwise(F.lit("")),
+    keys = list(keys)
+    latest = df.groupBy(*keys).agg(F.max(order_by).alias("_latest"))
+    joined = join_null_safe(df, latest, keys)
+    flag = F.col(order_by).isNotNull() & (F.col(order_by) == F.col("_latest"))
+    return joined.select(
+        *df.columns, F.when(flag, F.lit(MOST_RECENT)).otherwise(F.lit("")).alias(status)
     )
-    return _expand(marked).select(*cols, status)
 
 
 def mark_latest_one(
@@ -58,17 +49,28 @@ def mark_latest_one(
     greatest ``order_by``, then the greatest ``tiebreak`` (NULL lowest).
     Rows still tied are identical, so which copy is marked does not matter.
     Keys whose ``order_by`` is always NULL get no mark; every other row gets ''.
+
+    Each row gets an id right after it is read (stable when a task is
+    retried). One aggregation per key finds the winning row as the greatest
+    ``(order_by, tiebreak)`` with the smallest id; the rows join that single
+    id back on the key.
     """
-    cols = df.columns
-    distinct = _collapse(df)
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(order_by).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()
+    keys = list(keys)
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    best = F.struct(
+        F.col(order_by).alias("o"), F.col(tiebreak).alias("b"), (-F.col("_row")).alias("r")
+    )
+    winners = (
+        rows.where(F.col(order_by).isNotNull())
+        .groupBy(*keys)
+        .agg(F.max(best).alias("_best"))
+        .select(*keys, (-F.col("_best.r")).alias("_winner"))
     )
-    ranked = distinct.withColumn("_rank", F.row_number().over(w))
-    out = _expand(ranked)
-    winner = (F.col("_rank") == 1) & (F.col("_copy") == 1) & F.col(order_by).isNotNull()
-    return out.select(
-        *cols, F.when(winner, F.lit(MOST_RECENT)).otherwise(F.lit("")).alias(status)
+    joined = join_null_safe(rows, winners, keys, "left")
+    flag = F.col("_row") == F.col("_winner")
+    return joined.select(
+        *df.columns,
+        F.when(F.coalesce(flag, F.lit(False)), F.lit(MOST_RECENT)).otherwise(F.lit("")).alias(status),
     )
 
 
