@@ -41,11 +41,13 @@ def _previous(
     items = items.withColumn("_pv", F.lag(value).over(w))
     if not part:
         return items.withColumnRenamed("_pv", "_prev")
-    items = items.withColumn("_first", F.row_number().over(w) == 1)
+    items = items.withColumn("_first", F.row_number().over(w) == 1).withColumn(
+        "_last", F.lead(F.lit(1)).over(w).isNull()
+    )
     coarser = [c for level in levels[1:] for c in level]
     group_cols = list(dict.fromkeys([*part, *coarser]))
-    last = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order]))
-    groups = items.groupBy(*group_cols).agg(last.alias(value))
+    # The last item of each block carries the block's value to the next one.
+    groups = items.where(F.col("_last")).select(*group_cols, value)
     groups = _previous(groups, part, levels[1:], value)
     carry = groups.select(*part, F.col("_prev").alias("_pg"))
     if len(levels) == 2:
@@ -53,7 +55,7 @@ def _previous(
         carry = F.broadcast(carry)
     out = items.join(carry, part)
     prev = F.when(F.col("_first"), F.col("_pg")).otherwise(F.col("_pv"))
-    return out.withColumn("_prev", prev).drop("_pv", "_first", "_pg")
+    return out.withColumn("_prev", prev).drop("_pv", "_first", "_last", "_pg")
 
 
 def previous_in_order(
