@@ -179,19 +179,32 @@ def _second_table(
     ) | ((F.col(COUNT) > 1) & F.coalesce(with_self, F.lit(False)))
     flagged = collapsed.withColumn("_inner", inner)
     packed = F.struct(*[F.col(c) for c in cols])
-    aggs = [
-        F.sum(COUNT).alias(COUNT),
-        F.max("_inner").alias("_inner"),
-        F.min_by(packed, F.col(tiebreak)).alias("_first"),
-        F.max_by(packed, F.col(tiebreak)).alias("_last"),
-        *_merge_aggs(flags, outer_sets),
+    # One row per second, taken from its first event: whole-second values come
+    # from window aggregates over the same sorted partition, so no struct has
+    # to pass through an aggregation buffer.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_second = [
+        F.sum(COUNT).over(whole).alias(COUNT),
+        F.max("_inner").over(whole).alias("_inner"),
+        packed.alias("_first"),
+        F.last(packed).over(whole).alias("_last"),
+        *[F.max(name).over(whole).alias(name) for name in flags],
         *[
-            F.collect_set(F.struct(F.col(c).alias("v"))).alias(n)
+            F.array_distinct(F.flatten(F.collect_list(name).over(whole))).alias(name)
+            for name in outer_sets
+        ],
+        *[
+            F.collect_set(F.struct(F.col(c).alias("v"))).over(whole).alias(n)
             for n, c in sets.items()
             if n not in outer_sets
         ],
     ]
-    return flagged.groupBy(*keys, SECOND).agg(*aggs)
+    return (
+        flagged.withColumn("_rn", F.row_number().over(w))
+        .select(*keys, SECOND, "_rn", *per_second)
+        .where(F.col("_rn") == 1)
+        .drop("_rn")
+    )
 
 
 def second_sessions(
