@@ -157,3 +157,33 @@ def dense_rank_seconds(df: DataFrame, col: str, name: str) -> DataFrame:
         distinct, [col], [col], F.floor(F.col(col) / SECONDS_PER_DAY), name
     )
     return join_null_safe(df, ranked, [col], "left")
+
+
+def rows_before(
+    items: DataFrame,
+    levels: Sequence[tuple[Sequence[str], Sequence[str]]],
+    size: str | None = None,
+) -> DataFrame:
+    """Add ``_before``: how many rows come before each row in a nested order.
+
+    ``levels`` lists ``(partition, order)`` from the finest to the coarsest;
+    each level's partition is the next level's partition plus its order
+    columns. Rows are counted within the finest partition by a running sum,
+    the partitions are summed into one row each and counted the same way one
+    level up, and the offsets are added back with joins (NULL matching NULL).
+    No window ever holds more than one partition of its level.
+    """
+    part, order = (list(x) for x in levels[0])
+    if size is None:
+        items = items.withColumn("_size", F.lit(1).cast("long"))
+        size = "_size"
+    w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    items = items.withColumn("_off", F.coalesce(F.sum(size).over(w), F.lit(0)).cast("long"))
+    if len(levels) == 1:
+        return items.withColumnRenamed("_off", "_before")
+    groups = items.groupBy(*part).agg(F.sum(size).alias("_gsize"))
+    groups = rows_before(groups, levels[1:], "_gsize").select(
+        *part, F.col("_before").alias("_gbefore")
+    )
+    out = join_null_safe(items, groups, part)
+    return out.withColumn("_before", F.col("_off") + F.col("_gbefore")).drop("_off", "_gbefore")

@@ -142,3 +142,29 @@ def test_diff_applied_to_old_gives_new(spark, old, new):
         else:
             applied[k] = v
     assert applied == new
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", None]), st.integers(0, 5), st.integers(0, 3)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_event_numbers_are_consecutive_with_copies(spark, rows):
+    from sessionkit.operators.session_routes import number_events
+
+    data = [
+        (eid, "c", "x", user, BASE + dt.timedelta(seconds=sec, microseconds=eid), "view")
+        for user, sec, eid in rows
+    ]
+    df = spark.createDataFrame(data, SCHEMA).repartition(3)
+    got = number_events(df, KEYS).collect()
+    by_key: dict = {}
+    for r in got:
+        by_key.setdefault(r.user_id, []).append((r.seq, r.event_time, r.event_id))
+    for seqs in by_key.values():
+        seqs.sort()
+        assert [s for s, _, _ in seqs] == list(range(1, len(seqs) + 1))
+        assert [(t, e) for _, t, e in seqs] == sorted((t, e) for _, t, e in seqs)
