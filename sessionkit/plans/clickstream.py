@@ -762,3 +762,37 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products holding at least 1% of their category's click rows."""
     ev = click_events(spark, base_dir)
     return cleaning.frequent_items(ev, ["category"], "product", 0.01)
+
+
+# ---------------------------------------------------------------------------
+# Session depth
+
+
+EVENT_COUNT_BANDS = ("1", "2 - 5", "6 - 20", "> 20")
+
+
+def session_length_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap sessions per category by how many events (rows, copies counted)
+    they hold: '1', '2 - 5', '6 - 20' or '> 20'; empty bands have no row."""
+    s = _gap_sessions(spark, base_dir)
+    n = F.col("events")
+    band = (
+        F.when(n == 1, F.lit(EVENT_COUNT_BANDS[0]))
+        .when(n <= 5, F.lit(EVENT_COUNT_BANDS[1]))
+        .when(n <= 20, F.lit(EVENT_COUNT_BANDS[2]))
+        .otherwise(F.lit(EVENT_COUNT_BANDS[3]))
+    )
+    return s.groupBy("category", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events")
+    )
+
+
+SESSION_LENGTH_EVENTS_SQL = (
+    GAP_SESSIONS_SQL
+    + """
+SELECT category,
+       CASE WHEN events = 1 THEN '1' WHEN events <= 5 THEN '2 - 5'
+            WHEN events <= 20 THEN '6 - 20' ELSE '> 20' END AS band,
+       count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events
+FROM sessions GROUP BY ALL"""
+)
