@@ -7,7 +7,7 @@ in whole seconds with no zone shift. Exact copies of a row count as rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.time import ntz_from_seconds, truncate_to_second, local_to_utc
@@ -796,3 +796,35 @@ SELECT category,
        count(*) AS sessions, CAST(sum(events) AS BIGINT) AS events
 FROM sessions GROUP BY ALL"""
 )
+
+
+def returning_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and day of session start: series that return, that is
+    start a gap session more than a day (86,400 s) after their previous
+    session in that category ended. A series' first session is not a return.
+
+    The previous session comes from a window over each series' sessions,
+    which holds one row per session, not per event.
+    """
+    s = _gap_sessions(spark, base_dir)
+    w = Window.partitionBy(*KEYS).orderBy("session_no")
+    away = F.col("_start") - F.lag("_end").over(w)
+    back = s.withColumn("_away", away).where(F.col("_away") > 86_400)
+    return back.groupBy("category", F.to_date(ntz_from_seconds("_start")).alias("day")).agg(
+        F.count(F.lit(1)).alias("returns"), F.count_distinct("user_id").alias("users")
+    )
+
+
+RETURNING_USERS_SQL = (
+    GAP_SESSIONS_SQL
+    + """
+, gaps AS (
+  SELECT category, user_id, session_start,
+         epoch(session_start) - epoch(lag(session_end) OVER (
+           PARTITION BY category, user_id ORDER BY session_no)) AS away
+  FROM sessions
+)
+SELECT category, CAST(session_start AS DATE) AS day, count(*) AS returns,
+       count(DISTINCT user_id) AS users
+FROM gaps WHERE away > 86400 GROUP BY ALL"""
+)
