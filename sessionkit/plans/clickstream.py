@@ -63,7 +63,7 @@ kept AS (
 # Row-level sessions for a break expression over ``prev_ts`` (the previous
 # event's seconds in the series), the row and ``prev_*`` columns. A second is
 # a session start when any of its rows breaks.
-_SESSION_ROWS_TEMPLATE = (
+SESSION_ROWS_TEMPLATE = (
     "WITH"
     + KEPT_ROWS_CTE
     + """,
@@ -97,18 +97,18 @@ session_rows AS (
 """
 )
 
-GAP_SESSION_ROWS_SQL = _SESSION_ROWS_TEMPLATE.format(prev_cols="NULL AS unused", gap=GAP, extra="")
-PRODUCT_SESSION_ROWS_SQL = _SESSION_ROWS_TEMPLATE.format(
+GAP_SESSION_ROWS_SQL = SESSION_ROWS_TEMPLATE.format(prev_cols="NULL AS unused", gap=GAP, extra="")
+PRODUCT_SESSION_ROWS_SQL = SESSION_ROWS_TEMPLATE.format(
     prev_cols="lag(product) OVER (PARTITION BY category, user_id ORDER BY ts, event_id) AS prev_product",
     gap=GAP,
     extra="OR product <> prev_product",
 )
-GLOBAL_PRODUCT_SESSION_ROWS_SQL = _SESSION_ROWS_TEMPLATE.format(
+GLOBAL_PRODUCT_SESSION_ROWS_SQL = SESSION_ROWS_TEMPLATE.format(
     prev_cols="lag(product) OVER (ORDER BY ts, event_id) AS prev_product",
     gap=GAP,
     extra="OR product <> prev_product",
 )
-CUSTOM_BREAK_SESSION_ROWS_SQL = _SESSION_ROWS_TEMPLATE.format(
+CUSTOM_BREAK_SESSION_ROWS_SQL = SESSION_ROWS_TEMPLATE.format(
     prev_cols="lag(event_type) OVER (PARTITION BY category, user_id ORDER BY ts, event_id) AS prev_type",
     gap=120,
     extra="OR prev_type = 'purchase'",
@@ -471,7 +471,9 @@ def approx_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame
 # Time spent per product (product-change sessions)
 
 
-def _product_seconds(spark: SparkSession, base_dir: str, rule) -> DataFrame:
+def product_seconds(spark: SparkSession, base_dir: str, rule) -> DataFrame:
+    """Seconds per (category, product) over the sessions of ``rule``, each
+    session counted once per distinct product in it."""
     rows = with_seconds(_events(spark, base_dir), "event_time")
     secs = second_sessions(rows, KEYS, rule=rule, sets={"_items": "product"})
     spent = metrics.item_time_spent(secs, KEYS, ["category"], "_items")
@@ -480,7 +482,7 @@ def _product_seconds(spark: SparkSession, base_dir: str, rule) -> DataFrame:
 
 def product_time_spent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds per category and product over product-change sessions."""
-    return _product_seconds(spark, base_dir, change_rule("product", GAP)).select(
+    return product_seconds(spark, base_dir, change_rule("product", GAP)).select(
         "category", "product", "seconds"
     )
 
@@ -499,7 +501,7 @@ SELECT category, product, CAST(sum(duration) AS BIGINT) AS seconds FROM pairs GR
 
 def product_time_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product's share of its category's time spent."""
-    spent = _product_seconds(spark, base_dir, change_rule("product", GAP))
+    spent = product_seconds(spark, base_dir, change_rule("product", GAP))
     return metrics.share_of_group(spent, ["category"]).select(
         "category", "product", "seconds", "share"
     )
@@ -524,7 +526,7 @@ def _top(spent: DataFrame) -> DataFrame:
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten products with most seconds per category, product-change sessions."""
-    return _top(_product_seconds(spark, base_dir, change_rule("product", GAP)))
+    return _top(product_seconds(spark, base_dir, change_rule("product", GAP)))
 
 
 _TOP_TAIL = """
@@ -542,7 +544,7 @@ TOP_PRODUCTS_SQL = PRODUCT_SESSION_ROWS_SQL + _PRODUCT_SECONDS_TAIL + _TOP_TAIL
 def top_products_global_scope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten products per category over sessions split by the table-wide
     previous product."""
-    return _top(_product_seconds(spark, base_dir, table_change_rule("product", GAP)))
+    return _top(product_seconds(spark, base_dir, table_change_rule("product", GAP)))
 
 
 TOP_PRODUCTS_GLOBAL_SCOPE_SQL = (

@@ -38,8 +38,8 @@ from sessionkit.plans.clickstream import (
     KEPT_ROWS_CTE,
     KEYS,
     PRODUCT_SESSION_ROWS_SQL,
-    _product_seconds,
-    _SESSION_ROWS_TEMPLATE,
+    product_seconds,
+    SESSION_ROWS_TEMPLATE,
 )
 from sessionkit.plans.scores import SCORE_COLUMNS, SNAPSHOT_DIFF_SQL, dump_changes
 from sessionkit.sources.csv import click_ingest, score_ingest
@@ -115,7 +115,7 @@ def gap_session_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 GAP_SESSION_JOB_SQL = (
-    _SESSION_ROWS_TEMPLATE.format(prev_cols="NULL AS unused", gap=GAP, extra="").replace(
+    SESSION_ROWS_TEMPLATE.format(prev_cols="NULL AS unused", gap=GAP, extra="").replace(
         KEPT_ROWS_CTE, _UTC_KEPT_ROWS_CTE
     )
     + _UTC_SESSION_SELECT
@@ -164,7 +164,7 @@ def session_metrics_report(
         F.count(F.when(band == metrics.DURATION_BANDS[1], 1)).alias("min_1_5"),
         F.count(F.when(band == metrics.DURATION_BANDS[2], 1)).alias("gt_5min"),
     )
-    top = metrics.top_items(_product_seconds(spark, base_dir, change_rule("product", GAP)), ["category"], "product")
+    top = metrics.top_items(product_seconds(spark, base_dir, change_rule("product", GAP)), ["category"], "product")
     top = top.groupBy("category").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "product"))), lambda x: x.getField("product")
