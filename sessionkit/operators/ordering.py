@@ -151,10 +151,28 @@ def number_rows(
 
 def dense_rank_seconds(df: DataFrame, col: str, name: str) -> DataFrame:
     """Add ``name``: the dense rank from 1 of the whole-seconds column ``col``
-    among all rows of the table."""
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    ranked = number_rows(
-        distinct, [col], [col], F.floor(F.col(col) / SECONDS_PER_DAY), name
+    among all rows of the table.
+
+    Distinct values are ranked within their day (at most 86,400 per day) and
+    offset by the distinct values of all earlier days; only the day table
+    passes through one partition.
+    """
+    day = F.floor(F.col(col) / SECONDS_PER_DAY)
+    distinct = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_day", day)
+    in_day = distinct.withColumn(
+        "_in_day", F.row_number().over(Window.partitionBy("_day").orderBy(col)).cast("long")
+    )
+    days = distinct.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.withColumn(
+        "_before_day",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    # One row per distinct day: bounded by the calendar, safe to broadcast.
+    ranked = in_day.join(F.broadcast(days.select("_day", "_before_day")), "_day").select(
+        col, (F.col("_before_day") + F.col("_in_day")).alias(name)
     )
     return join_null_safe(df, ranked, [col], "left")
 
