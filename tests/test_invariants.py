@@ -168,3 +168,37 @@ def test_event_numbers_are_consecutive_with_copies(spark, rows):
         seqs.sort()
         assert [s for s, _, _ in seqs] == list(range(1, len(seqs) + 1))
         assert [(t, e) for _, t, e in seqs] == sorted((t, e) for _, t, e in seqs)
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", None]), st.integers(0, 5), st.integers(0, 3)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_event_gaps_match_naive_lag_with_copies(spark, rows):
+    from sessionkit.operators.session_routes import event_gaps
+
+    data = [
+        (eid, "c", "x", user, BASE + dt.timedelta(seconds=sec * 100), "view")
+        for user, sec, eid in rows
+    ]
+    df = spark.createDataFrame(data, SCHEMA).repartition(3)
+    w = Window.partitionBy(*KEYS).orderBy("event_time", "event_id")
+    naive = sorted(
+        (
+            (r.user_id is None, r.user_id or "", r.event_id, r.event_time, r.prev_time)
+            for r in df.select("*", F.lag("event_time").over(w).alias("prev_time")).collect()
+        ),
+        key=lambda t: (t[0], t[1], t[3], t[2], (t[4] is not None, t[4] or BASE)),
+    )
+    got = sorted(
+        (
+            (r.user_id is None, r.user_id or "", r.event_id, r.event_time, r.prev_time)
+            for r in event_gaps(df, KEYS).collect()
+        ),
+        key=lambda t: (t[0], t[1], t[3], t[2], (t[4] is not None, t[4] or BASE)),
+    )
+    assert got == naive
