@@ -87,9 +87,10 @@ class Items:
             if 0 < length < WINDOW:
                 self._short.setdefault(length, set()).add(hash(words[0]))
             found.append(winnow(_hashes(words))[1])
+        found.append(np.array([-1]).view(np.uint64))  # the largest, so each search ends inside
         self._prints = np.unique(np.concatenate(found))
         # One look-up by the low bits rules out most hashes before the search.
-        self._mask = np.uint64((1 << max(16, len(self._prints).bit_length() + 4)) - 1)
+        self._mask = np.uint64((1 << max(16, len(self._prints).bit_length() + 8)) - 1)
         self._low_bits = np.zeros(int(self._mask) + 1, bool)
         self._low_bits[self._prints & self._mask] = True
 
@@ -97,8 +98,9 @@ class Items:
         """Start and length of each window that may occur in an item."""
         hashes = _hashes(words)
         at, grams = winnow(hashes)
-        at = at[near := self._low_bits[grams & self._mask]]
-        at = at[np.isin(grams[near], self._prints)] if len(at) else at
+        near = np.flatnonzero(self._low_bits[grams & self._mask])
+        place = np.searchsorted(self._prints, grams[near])
+        at = at[near[self._prints[place] == grams[near]]] if len(near) else at[near]
         last = len(words) - WINDOW
         starts = {
             (i, WINDOW)
