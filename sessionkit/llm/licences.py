@@ -86,13 +86,13 @@ def licence_notices(
         F.col(doc_id).alias("doc_id"),
         F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line", "content"),
     )
-    # 2 * min(a, b) / (a + b) >= least bounds the ratio of the sizes a and b.
+    # Even if all of the smaller set is shared, sizes a and b allow 2 * min(a, b) / (a + b).
     ratio = least / (2 - least)
     size = F.size("pairs")
 
     def fits(notice: Column) -> Column:
         other = F.size(notice["pairs"])
-        return (size >= F.ceil(other * ratio)) & (size <= F.floor(other / ratio))
+        return 2 * F.least(size, other) >= least * (size + other)
 
     def compared(notice: Column) -> Column:
         shared = F.size(F.array_intersect("pairs", notice["pairs"]))
@@ -103,7 +103,7 @@ def licence_notices(
 
     best = F.array_min(F.transform(F.filter(constant, fits), compared))
     sizes = [len(n["pairs"]) for n in known]
-    smallest, largest = min(sizes) * ratio, max(sizes) / ratio
+    smallest, largest = min(sizes) * ratio - 1e-9, max(sizes) / ratio + 1e-9
     return (
         lines.withColumn("words", once(words(F.col("content"))))
         # A new word makes a new pair, so distinct words bound the pairs from below.
