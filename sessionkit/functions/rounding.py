@@ -16,9 +16,9 @@ def mean_half_up(total: Column, count: Column, digits: int = 2) -> Column:
     scale = 10**digits
     num = total.cast("decimal(38,0)") * F.lit(2 * scale)
     den = count.cast("decimal(38,0)") * F.lit(2)
-    # floor((2*scale*total + count) / (2*count)) for non-negative totals;
-    # mirrored for negative ones so that halves round away from zero.
-    pos = F.floor((num + count) / den)
-    neg = -F.floor((-num + count) / den)
-    q = F.when(total >= 0, pos).otherwise(neg)
+    # (2*scale*total + count) div (2*count) for non-negative totals; mirrored for
+    # negative ones so that halves round away from zero. Whole-number division
+    # never rounds the quotient first, however large the count.
+    half_up = F.call_function("div", F.abs(num) + count, den)
+    q = F.when(total >= 0, half_up).otherwise(-half_up)
     return F.when(count > 0, q.cast("double") / F.lit(float(scale)))

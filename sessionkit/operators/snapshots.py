@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from sessionkit.operators.keys import join_null_safe
 
 MOST_RECENT = "most_recent"
+# Copies of one row that are expanded from one array.
+_COPIES_PER_STEP = 100_000
 
 
 def mark_latest(
@@ -50,28 +52,25 @@ def mark_latest_one(
     Rows still tied are identical, so which copy is marked does not matter.
     Keys whose ``order_by`` is always NULL get no mark; every other row gets ''.
 
-    Each row gets an id right after it is read (stable when a task is
-    retried). One aggregation per key finds the winning row as the greatest
-    ``(order_by, tiebreak)`` with the smallest id; the rows join that single
-    id back on the key.
+    The winning content of each key joins back on all columns, so the result
+    does not depend on how rows are partitioned. Its copies are counted, and
+    the counts expanded in bounded steps, one copy marked.
     """
-    keys = list(keys)
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    best = F.struct(
-        F.col(order_by).alias("o"), F.col(tiebreak).alias("b"), (-F.col("_row")).alias("r")
-    )
-    winners = (
-        rows.where(F.col(order_by).isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(best).alias("_best"))
-        .select(*keys, (-F.col("_best.r")).alias("_winner"))
-    )
-    joined = join_null_safe(rows, winners, keys, "left")
-    flag = F.col("_row") == F.col("_winner")
-    return joined.select(
-        *df.columns,
-        F.when(F.coalesce(flag, F.lit(False)), F.lit(MOST_RECENT)).otherwise(F.lit("")).alias(status),
+    best = latest_row(df, keys, order_by, tiebreak).withColumn("_wins", F.lit(True))
+    rows = join_null_safe(df, best.select(*df.columns, "_wins"), df.columns, "left")
+    others = rows.where(F.col("_wins").isNull()).select(*df.columns, F.lit("").alias(status))
+    counted = rows.where("_wins").groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    steps = F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(_COPIES_PER_STEP))
+    last = F.least(F.col("_first") + (_COPIES_PER_STEP - 1), F.col("_copies"))
+    copies = (
+        counted.withColumn("_first", F.explode(steps))
+        .withColumn("_copy", F.explode(F.sequence(F.col("_first"), last)))
+        .select(
+            *df.columns,
+            F.when(F.col("_copy") == 1, F.lit(MOST_RECENT)).otherwise(F.lit("")).alias(status),
+        )
     )
+    return others.unionByName(copies)
 
 
 def latest_row(

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from sessionkit.sources.csv import click_ingest
 
+#: A file counts as new however old it is; by default streams skip files of last week.
+ANY_AGE = "36500d"
+
 
 def landing_lines(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
@@ -29,6 +32,7 @@ def landing_lines(
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -47,16 +51,22 @@ def run_click_ingest(
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    subfolder: str = "clickstream",
 ) -> None:
     """Process every file not yet seen, then stop (available-now trigger).
 
+    Clickstream files are those in ``subfolder`` of ``landing_dir``; an empty
+    ``subfolder`` takes all files.
+
     Good rows go to ``out_dir/events``, unusable lines with a reason to
     ``out_dir/quarantine``; both are partitioned by micro-batch id.
     """
     lines = landing_lines(spark, landing_dir, max_files_per_trigger)
+    folder = os.path.basename(landing_dir.rstrip("/"))
+    prefix = os.path.join(folder, subfolder, "")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = click_ingest(batch)
+        good, bad = click_ingest(batch, prefix)
         part = f"batch_id={batch_id}"
         good.write.mode("overwrite").parquet(os.path.join(out_dir, "events", part))
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", part))

@@ -3,10 +3,10 @@
 Each micro-batch drops late rows (arrival more than ``late_after`` after the
 event time read as client local time), counts them, and merges the rest into
 a stored session table (see :mod:`sessionkit.operators.incremental`): only
-keys present in the batch are touched. The session table and the duration
-band counts are committed as versions numbered by batch id; a replayed batch
-whose version is already committed is skipped, so restarts never apply a
-batch twice.
+keys present in the batch are touched. The session table is committed as
+versions numbered by batch id; a replayed batch whose version is already
+committed is skipped, so restarts never apply a batch twice. Duration bands are
+counted from the session table when they are read.
 
 No watermark is used: events with broken clocks (far future times) would
 push it forward and drop valid rows; the lateness rule is applied per row.
@@ -25,6 +25,7 @@ from sessionkit.operators import metrics
 from sessionkit.operators.cleaning import delay_micros
 from sessionkit.operators.incremental import merge_batch, numbered_sessions
 from sessionkit.sources.versioned import VersionedTable
+from sessionkit.streaming.ingest import ANY_AGE
 
 HOUR_MICROS = 3_600 * 1_000_000
 
@@ -51,11 +52,11 @@ def run_session_stream(
     table under ``state_dir``, then stop."""
     keys = list(keys)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(events_dir)
     sessions = VersionedTable(spark, os.path.join(state_dir, "sessions"))
-    bands = VersionedTable(spark, os.path.join(state_dir, "duration_bands"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         last = sessions.last_committed()
@@ -68,10 +69,7 @@ def run_session_stream(
         ).write.mode("overwrite").parquet(os.path.join(state_dir, "late", f"batch_id={batch_id}"))
         kept = flagged.where(~F.col("_late"))
         stored = sessions.current()
-        merged = sessions.commit(merge_batch(stored, kept, keys, gap), batch_id, batch_id)
-        summary = merged.withColumn("duration", F.col("_end") - F.col("_start"))
-        counts = metrics.duration_buckets(summary, [keys[0]], keys[1] if len(keys) > 1 else keys[0])
-        bands.commit(counts, batch_id, batch_id)
+        sessions.commit(merge_batch(stored, kept, keys, gap), batch_id, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -90,12 +88,15 @@ def current_sessions(spark: SparkSession, state_dir: str, keys: Sequence[str] =
     return numbered_sessions(stored, list(keys))
 
 
-def current_duration_bands(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained per-category duration band counts."""
-    table = VersionedTable(spark, os.path.join(state_dir, "duration_bands")).current()
-    if table is None:
+def current_duration_bands(
+    spark: SparkSession, state_dir: str, keys: Sequence[str] = ("category", "user_id")
+) -> DataFrame:
+    """Duration band counts per first key, from the maintained session table."""
+    stored = VersionedTable(spark, os.path.join(state_dir, "sessions")).current()
+    if stored is None:
         raise ValueError("no batch has been merged yet")
-    return table
+    summary = stored.withColumn("duration", F.col("_end") - F.col("_start"))
+    return metrics.duration_buckets(summary, [keys[0]], keys[-1])
 
 
 def late_rows(spark: SparkSession, state_dir: str) -> DataFrame:

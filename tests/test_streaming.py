@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sessionkit.operators.incremental import merge_batch, numbered_sessions
@@ -41,14 +42,17 @@ def random_events(n: int, seed: int):
 
 
 def write_waves(spark, rows, root, waves=2):
-    """Write rows in arrival order as numbered folders, one per wave."""
+    """Write rows in arrival order as numbered folders, one per wave.
+
+    Each wave's files are 20 days older than the ones before, as in a backfill.
+    """
     rows = sorted(rows, key=lambda r: r[-1])
     size = len(rows) // waves + 1
     for w in range(waves):
         part = rows[w * size : (w + 1) * size]
         folder = os.path.join(root, f"wave={w}")
         spark.createDataFrame(part, EVENT_SCHEMA).coalesce(1).write.parquet(folder)
-        stamp = 1_700_000_000 + w * 60
+        stamp = 1_700_000_000 - w * 20 * 86_400
         for f in os.listdir(folder):
             os.utime(os.path.join(folder, f), (stamp, stamp))
         yield
@@ -84,8 +88,22 @@ def test_dedup_stream_keeps_each_id_once(spark, tmp_path):
     assert got.count() == got.select("event_id").distinct().count() == len({r[0] for r in rows})
 
 
-def test_ingest_stream_equals_batch(spark, tmp_path):
-    landing = tmp_path / "landing"
+def test_dedup_stream_keeps_rows_of_a_backfilled_day(spark, tmp_path):
+    days = [10, 2, 10, 2]
+    files, out, ckpt = (str(tmp_path / p) for p in ("files", "out", "ckpt"))
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    for wave, day in enumerate(days):
+        at = dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+        rows = [(day * 100 + i, "books", "x", "u1", BASE, "view", at) for i in range(wave, wave + 3)]
+        spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(os.path.join(files, f"wave={wave}"))
+        dedup.run_dedup(spark, files, schema, out, ckpt)
+    got = sorted(r.event_id for r in dedup.deduped_events(spark, out).collect())
+    assert got == [201, 202, 203, 204, 205, *range(1000, 1005)]
+
+
+@pytest.mark.parametrize("folder", ["landing", "incoming"])
+def test_ingest_stream_equals_batch(spark, tmp_path, folder):
+    landing = tmp_path / folder
     # Made-up landing files, one with CRLF line ends and a malformed time.
     files = {
         "clickstream/d1/a.csv": "cat,prod,uid,ts,type\nbooks,x,u1,2026-03-01 10:00:00,view\nbooks,\"y, z\",u1,2026-03-01 10:00:05,click",
@@ -98,10 +116,10 @@ def test_ingest_stream_equals_batch(spark, tmp_path):
         path = landing / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text, newline="")
-        lines += [(f"landing/{name}", n + 1, line) for n, line in enumerate(text.split("\n"))]
+        lines += [(f"{folder}/{name}", n + 1, line) for n, line in enumerate(text.split("\n"))]
         if i != 1:
             ingest.run_click_ingest(spark, str(landing), out, ckpt)
-    batch_good, batch_bad = click_ingest(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    batch_good, batch_bad = click_ingest(spark.createDataFrame(lines, "file_name string, line_no int, line string"), f"{folder}/clickstream/")
     assert {tuple(r) for r in ingest.ingested_events(spark, out).collect()} == {tuple(r) for r in batch_good.collect()}
     assert ingest.ingested_quarantine(spark, out).count() == batch_bad.count() == 2
 
