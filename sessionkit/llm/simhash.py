@@ -106,9 +106,12 @@ def near_links(distinct_bits: DataFrame) -> DataFrame:
     bits, and each such pair shares one. Linking all sharers of a word to the
     smallest of them connects every near pair without listing the pairs.
     """
+    # Each fingerprint becomes some fifty rows, which its size here does not show.
+    tasks = int(distinct_bits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_cell = Window.partitionBy("cell").orderBy("bits")
     crowded = (
-        distinct_bits.select("bits", F.explode(_one_step_cells(F.col("bits"))).alias("cell"))
+        distinct_bits.repartition(tasks)
+        .select("bits", F.explode(_one_step_cells(F.col("bits"))).alias("cell"))
         .select("bits", F.lag("bits").over(by_cell).alias("l"), F.lead("bits").over(by_cell).alias("r"))
         .where("l IS NOT NULL OR r IS NOT NULL")
         .select("bits")
