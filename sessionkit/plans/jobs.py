@@ -8,6 +8,7 @@ has a short lineage and survives lost executors.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -312,11 +313,17 @@ def score_snapshot_upsert(
 # Incremental sessions by arrival day
 
 
-def merge_arrival_days(events: DataFrame, state_dir: str, gap: int = GAP) -> DataFrame:
+def merge_arrival_days(
+    events: DataFrame, state_dir: str, gap: int = GAP, through: dt.date | None = None
+) -> DataFrame:
     """Keep a gap-session table up to date, one UTC arrival day at a time.
 
-    The events are first staged once under ``state_dir``, partitioned by
-    arrival day, so each step reads only its own day. Each day's rows are
+    A day is merged once, so it must be complete. While rows of the newest day
+    still arrive, pass the last complete day as ``through``; later days then
+    wait for a later call. Without it all days given count as complete.
+
+    New days are first staged under ``state_dir``, partitioned by arrival day,
+    so each step reads only its own day. Each day's rows are
     merged into the stored sessions (only keys present that day are touched)
     and the new version is committed with the day as its step, so a restart
     resumes after the last merged day. Returns the session table with
@@ -331,13 +338,17 @@ def merge_arrival_days(events: DataFrame, state_dir: str, gap: int = GAP) -> Dat
     version = 0 if last is None else last[0]
     day = F.unix_date(utc_day(F.col("received_at")))
     staged = events.select(*KEYS, "event_time", day.alias("_arrival_day"))
+    if done is not None:
+        staged = staged.where(F.col("_arrival_day") > done)
+    if through is not None:
+        staged = staged.where(F.col("_arrival_day") <= F.unix_date(F.lit(through)))
     staged.write.mode("overwrite").partitionBy("_arrival_day").parquet(staged_path)
-    arrivals = spark.read.parquet(staged_path)
+    arrivals = spark.read.schema(staged.schema).parquet(staged_path)
     # One row per arrival day: bounded by the calendar, drives the loop.
     days = [
         r[0]
         for r in arrivals.select("_arrival_day").distinct().orderBy("_arrival_day").collect()
-        if r[0] is not None and (done is None or r[0] > done)
+        if r[0] is not None
     ]
     for d in days:
         batch = arrivals.where(F.col("_arrival_day") == d)

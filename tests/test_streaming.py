@@ -147,6 +147,10 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
     state = str(tmp_path / "state")
     first_day = df.agg(F.min(F.to_date("received_at"))).first()[0]
     merge_arrival_days(df.where(F.to_date("received_at") == first_day), state)
+    # Half of the second day has arrived; it waits until it is complete.
+    second_day = first_day + dt.timedelta(days=1)
+    half = df.where((F.to_date("received_at") <= second_day) & (F.hour("received_at") < 12))
+    merge_arrival_days(half, state, through=first_day)
     got = {tuple(r) for r in merge_arrival_days(df, state).collect()}
     want = {
         tuple(r)
