@@ -39,7 +39,7 @@ COMMON_WORDS = (
     "superman", "batman", "trustno", "iloveyou", "hello", "freedom", "whatever", "starwars",
     "summer", "winter", "spring", "autumn", "test", "guest", "root", "user", "default", "change",
     "changeme", "example", "sample", "temp", "demo", "null", "none", "true", "false", "public",
-)
+)
 _WALKS = ("qwertyuiop", "qwertzuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _LOOKALIKE = str.maketrans("013457@$!", "oieastasi")
 _DATE = re.compile(
