@@ -40,3 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "sessionkit", job, uuid.uuid4().hex)
+
+
+def job_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir`` if the caller names one, else a new folder for this run."""
+    return out_dir or run_folder(spark, job)

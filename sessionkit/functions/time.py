@@ -48,13 +48,3 @@ def local_to_utc(ts: str | Column, zone: str = CLIENT_ZONE) -> Column:
     offset in force before the switch, as the JVM's zone rules do.
     """
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
-
-
-def utc_seconds(ts: str | Column, zone: str = CLIENT_ZONE) -> Column:
-    """Whole UTC epoch seconds of a wall-clock time read in ``zone``."""
-    return epoch_seconds(local_to_utc(ts, zone))
-
-
-def instant_seconds(ts: str | Column) -> Column:
-    """Whole epoch seconds of a ``timestamp`` (an instant), rounded down."""
-    return F.floor(F.unix_micros(_col(ts)) / F.lit(1_000_000)).cast("long")

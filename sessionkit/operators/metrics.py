@@ -81,6 +81,30 @@ def duration_buckets(
     )
 
 
+def duration_report(sessions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Mean, median and bands of session duration per group, in one pass.
+
+    ``mean_by_event`` weights a session by its events, ``median_distinct`` takes
+    each distinct duration once, and ``lt_1min``, ``min_1_5`` and ``gt_5min``
+    count sessions per band of :func:`duration_band`. Sessions are first
+    counted per distinct duration, which leaves few rows to combine.
+    """
+    lengths = sessions.groupBy(*by, "duration").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.sum("events").alias("_events")
+    )
+    total = F.sum(F.col("duration").cast("decimal(38,0)") * F.col("_events"))
+    band = duration_band(F.col("duration"))
+    counts = [
+        F.sum(F.when(band == label, F.col("_sessions")).otherwise(0)).alias(name)
+        for label, name in zip(DURATION_BANDS, ("lt_1min", "min_1_5", "gt_5min"), strict=True)
+    ]
+    return lengths.groupBy(*by).agg(
+        mean_half_up(total, F.sum("_events")).alias("mean_by_event"),
+        F.median("duration").cast("double").alias("median_distinct"),
+        *counts,
+    )
+
+
 def item_time_spent(
     second_table: DataFrame, keys: Sequence[str], by: Sequence[str], items: str
 ) -> DataFrame:

@@ -136,13 +136,6 @@ def _carry_aggs(flags: dict[str, Column], sets: dict[str, str]) -> list[Column]:
     return out
 
 
-def _merge_aggs(flags: dict[str, Column], sets: dict[str, str]) -> list[Column]:
-    """Merge carried aggregates of several collapsed rows of one second."""
-    out = [F.max(name).alias(name) for name in flags]
-    out += [F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in sets]
-    return out
-
-
 def _second_table(
     rows: DataFrame,
     keys: Sequence[str],
@@ -242,10 +235,22 @@ def second_sessions(
             lambda c: prev_last.getField(c), lambda c: F.col("_first").getField(c)
         )
         brk = brk | F.coalesce(across, F.lit(False))
-    flagged = secs.withColumn("_prev_t", prev_t).withColumn("_brk", brk)
-    running = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = _number_sessions(secs.withColumn("_prev_t", prev_t).withColumn("_brk", brk), keys)
+    return out.select(
+        *keys, SECOND, COUNT, "_prev_t", "session_no", "_start", "_end", *flags, *sets
+    )
+
+
+def _number_sessions(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``session_no``, ``_start`` and ``_end`` to a table with one row per
+    (key, second), where ``_brk`` is true on each second that starts a session."""
+    running = (
+        Window.partitionBy(*keys)
+        .orderBy(SECOND)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     # Both running aggregates share one window operator over the sorted key.
-    numbered = flagged.select(
+    numbered = seconds.select(
         "*",
         F.sum(F.col("_brk").cast("long")).over(running).alias("session_no"),
         F.max(F.when(F.col("_brk"), F.col(SECOND))).over(running).alias("_start"),
@@ -254,10 +259,7 @@ def second_sessions(
     # Callers that only aggregate sessions never read it, and Catalyst prunes
     # this window (and its sort) from their plans.
     ws = Window.partitionBy(*keys, "session_no")
-    out = numbered.withColumn("_end", F.max(SECOND).over(ws))
-    return out.select(
-        *keys, SECOND, COUNT, "_prev_t", "session_no", "_start", "_end", *flags, *sets
-    )
+    return numbered.withColumn("_end", F.max(SECOND).over(ws))
 
 
 def sessionize(
@@ -279,18 +281,68 @@ def sessionize(
     secs = second_sessions(rows, keys, tiebreak, rule).select(
         *keys, SECOND, "session_no", "_start", "_end"
     )
+    return _with_bounds(rows, secs, keys, ts, df.columns)
+
+
+def _with_bounds(
+    rows: DataFrame, secs: DataFrame, keys: Sequence[str], ts: str, columns: Sequence[str]
+) -> DataFrame:
+    """``columns`` of every row with the session of its (key, second)."""
     joined = join_null_safe(rows, secs, [*keys, SECOND])
-    out_cols = [
-        ntz_from_seconds(SECOND).alias(c) if c == ts else F.col(c) for c in df.columns
-    ]
     return joined.select(
-        *out_cols,
+        *[ntz_from_seconds(SECOND).alias(c) if c == ts else F.col(c) for c in columns],
         "session_no",
         ntz_from_seconds("_start").alias("session_start"),
         ntz_from_seconds("_end").alias("session_end"),
     )
 
 
+def sessionize_where(
+    df: DataFrame,
+    keys: Sequence[str],
+    condition: str,
+    ts: str = "event_time",
+    tiebreak: str = "event_id",
+) -> DataFrame:
+    """Sessions that start wherever an SQL condition holds.
+
+    ``condition`` may use every column of ``df`` and ``lag_seconds``, the whole
+    seconds since the key's previous event by (second, ``tiebreak``); a column
+    of that name in ``df`` is hidden from it. A key's first event always starts
+    a session, and a NULL result is no break. The result is that of
+    :func:`sessionize`.
+
+    Only the first event of a second can have a lag above 0, so each event needs
+    the key's previous active second and no window over the key's events.
+    """
+    keys = list(keys)
+    rows = with_seconds(df, ts)
+    first = F.min(F.struct(F.col(tiebreak).alias("id"))).alias("_first_event")
+    wk = Window.partitionBy(*keys).orderBy(SECOND)
+    seconds = (
+        rows.groupBy(*keys, SECOND).agg(first).withColumn("_prev_t", F.lag(SECOND).over(wk))
+    )
+
+    def holds(events: DataFrame, lag: Column, name: str) -> DataFrame:
+        return events.withColumn("lag_seconds", lag).withColumn(
+            name, F.coalesce(F.expr(condition), F.lit(False))
+        )
+
+    tested = join_null_safe(rows, seconds, [*keys, SECOND])
+    tested = holds(tested, F.col(SECOND) - F.col("_prev_t"), "_after_gap")
+    tested = holds(tested, F.lit(0).cast("long"), "_at_once")
+    is_first = F.col(tiebreak).eqNullSafe(F.col("_first_event.id"))
+    # Of several copies of the first event, all but one follow a copy at once.
+    breaks = (
+        F.max(F.when(is_first, F.col("_after_gap")).otherwise(F.col("_at_once")))
+        | F.max(F.col("_prev_t").isNull())
+        | ((F.count_if(is_first) > 1) & F.max(is_first & F.col("_at_once")))
+    )
+    starts = tested.groupBy(*keys, SECOND).agg(breaks.alias("_brk"))
+    secs = _number_sessions(starts, keys).drop("_brk")
+    return _with_bounds(rows, secs, keys, ts, df.columns)
+
+
 def session_summary(
     df: DataFrame,
     keys: Sequence[str],
@@ -324,15 +376,17 @@ def summarize_seconds(
     ).withColumn("duration", F.col("_end") - F.col("_start"))
 
 
-def sessions_output(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Present a session summary with ``timestamp_ntz`` bounds."""
-    return summary.select(
-        *keys,
-        "session_no",
-        ntz_from_seconds("_start").alias("session_start"),
-        ntz_from_seconds("_end").alias("session_end"),
-        *[c for c in summary.columns if c in ("duration", "events")],
-    )
+def summarize_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per session from saved sessionized events (see :func:`sessionize`).
+
+    The columns are those of :func:`session_summary`, so every session metric
+    can be computed from a stored table without sessionizing again.
+    """
+    return events.groupBy(*keys, "session_no").agg(
+        F.min(epoch_seconds("session_start")).alias("_start"),
+        F.max(epoch_seconds("session_end")).alias("_end"),
+        F.count(F.lit(1)).alias("events"),
+    ).withColumn("duration", F.col("_end") - F.col("_start"))
 
 
 def normalize_time(df: DataFrame, ts: str, source_tz: str | None = None) -> DataFrame:

@@ -92,16 +92,6 @@ def latest_row(
     return best.select(*keys, *[F.col("_best." + c).alias(c) for c in others])
 
 
-def _value_summary(side: DataFrame, keys: Sequence[str], value: str, prefix: str) -> DataFrame:
-    """Per key: whether any value is NULL, the number of distinct non-NULL
-    values and one of them (meaningful when there is exactly one)."""
-    return side.groupBy(*keys).agg(
-        F.max(F.col(value).isNull()).alias(prefix + "has_null"),
-        F.count_distinct(F.col(value)).alias(prefix + "count"),
-        F.max(F.col(value)).alias(prefix + "one"),
-    )
-
-
 def snapshot_diff(
     old: DataFrame,
     new: DataFrame,
@@ -118,87 +108,67 @@ def snapshot_diff(
     absent give 'deleted'; equal values drop the pair. The value returned is
     ``n`` when not NULL, else ``o``. Result rows are distinct: ``keys``,
     ``value`` and ``status``.
+    """
+    rows = old.select(*keys, value, F.lit(True).alias("_is_old")).unionByName(
+        new.select(*keys, value, F.lit(False).alias("_is_old"))
+    )
+    return label_changes(rows, keys, value, "_is_old", status)
+
+
+def label_changes(
+    rows: DataFrame, keys: Sequence[str], value: str, is_old: str, status: str = "status"
+) -> DataFrame:
+    """:func:`snapshot_diff` of the rows where ``is_old`` is true and those where it is false.
 
-    The pairs are never built. Per key, the set of results only depends on the
-    distinct values on each side, so it is read off per-key summaries: whether
-    a side has a NULL value, how many distinct non-NULL values it has, and the
-    value when there is only one.
+    The pairs are never built. A key's results only depend on its distinct
+    values on each side: whether a side has rows or a NULL value, how many
+    distinct non-NULL values it has, and the value when there is only one. So
+    rows collapse to distinct values, and a window over each key's values, never
+    more than the values there are, labels them.
     """
     keys = list(keys)
-    key_ok = None
-    for k in keys:
-        term = F.col(k).isNotNull()
-        key_ok = term if key_ok is None else key_ok & term
-    old_d = old.select(*keys, value).distinct()
-    new_d = new.select(*keys, value).distinct()
-
-    # Rows with a NULL key column match nothing.
-    old_alone = old_d.where(~key_ok).select(
-        *keys,
-        F.col(value),
-        F.when(F.col(value).isNull(), F.lit("inserted")).otherwise(F.lit("deleted")).alias(status),
+    sides = rows.groupBy(*keys, value).agg(
+        F.max(is_old).alias("_old"), F.max(~F.col(is_old)).alias("_new")
     )
-    new_alone = new_d.where(~key_ok).select(*keys, F.col(value), F.lit("inserted").alias(status))
-
-    old_k = old_d.where(key_ok)
-    new_k = new_d.where(key_ok)
-    old_sum = _value_summary(old_k, keys, value, "_o_")
-    new_sum = _value_summary(new_k, keys, value, "_n_").withColumn("_n_present", F.lit(True))
-    old_sum = old_sum.withColumn("_o_present", F.lit(True))
-
-    # From each distinct new value: inserted if the key had no old row or an
-    # old NULL; updated if some different non-NULL old value exists.
-    nv = new_k.join(old_sum, keys, "left")
-    o_present = F.coalesce(F.col("_o_present"), F.lit(False))
-    inserted = ~o_present | F.col("_o_has_null")
-    updated = (
-        F.col(value).isNotNull()
-        & o_present
-        & (
-            (F.col("_o_count") >= 2)
-            | ((F.col("_o_count") == 1) & (F.col("_o_one") != F.col(value)))
-        )
+    v, old, new = F.col(value), F.col("_old"), F.col("_new")
+    key = Window.partitionBy(*keys)
+    sides = sides.select(
+        "*",
+        F.max(old).over(key).alias("_any_old"),
+        F.max(new).over(key).alias("_any_new"),
+        F.max(old & v.isNull()).over(key).alias("_null_old"),
+        F.max(new & v.isNull()).over(key).alias("_null_new"),
+        F.count_if(old & v.isNotNull()).over(key).alias("_old_values"),
     )
-    from_new = nv.select(
-        *keys,
-        value,
-        F.array(
-            F.when(inserted, F.lit("inserted")), F.when(updated, F.lit("updated"))
-        ).alias("_st"),
+    # A row with a NULL key column meets no row of the other side.
+    matches = keys_not_null(keys)
+    meets_old, meets_new = matches & F.col("_any_old"), matches & F.col("_any_new")
+    # Non-NULL old values other than this one.
+    others = F.col("_old_values") - (old & v.isNotNull()).cast("int")
+    inserted = (new & (~meets_old | F.col("_null_old"))) | (old & v.isNull() & ~meets_new)
+    updated = new & v.isNotNull() & meets_old & (others > 0)
+    deleted = old & v.isNotNull() & (~meets_new | F.col("_null_new"))
+    labels = F.array(
+        F.when(inserted, F.lit("inserted")),
+        F.when(updated, F.lit("updated")),
+        F.when(deleted, F.lit("deleted")),
     )
-
-    # From each distinct old value: deleted if non-NULL and the key has no new
-    # row or a new NULL; an old NULL with no new row is 'inserted' NULL.
-    ov = old_k.join(new_sum, keys, "left")
-    n_present = F.coalesce(F.col("_n_present"), F.lit(False))
-    deleted = F.col(value).isNotNull() & (~n_present | F.col("_n_has_null"))
-    old_null_alone = F.col(value).isNull() & ~n_present
-    from_old = ov.select(
-        *keys,
-        value,
-        F.array(
-            F.when(deleted, F.lit("deleted")), F.when(old_null_alone, F.lit("inserted"))
-        ).alias("_st"),
-    )
-    labelled = (
-        from_new.unionByName(from_old)
-        .select(*keys, value, F.explode("_st").alias(status))
-        .where(F.col(status).isNotNull())
-    )
-    return labelled.unionByName(old_alone).unionByName(new_alone).distinct()
+    return sides.select(*keys, value, F.explode(F.array_compact(labels)).alias(status))
 
 
-def consecutive_pairs(snapshots: DataFrame, number: str) -> DataFrame:
-    """One row per pair of consecutive snapshot numbers: ``_old_no``, ``_new_no``.
+def snapshot_steps(snapshots: DataFrame, number: str) -> DataFrame:
+    """One row per snapshot number, in ``_no``, and the comparisons it takes part in.
 
-    Built from the distinct snapshot numbers only, so it is as small as the
-    number of snapshots.
+    ``_steps`` is an array of ``into`` (the newer number of a pair of consecutive
+    snapshots) and ``is_old``. Built from the distinct numbers only, so it is as
+    small as the number of snapshots.
     """
-    nums = snapshots.select(F.col(number).alias("_new_no")).distinct()
-    w = Window.orderBy("_new_no")
-    return nums.withColumn("_old_no", F.lag("_new_no").over(w)).where(
-        F.col("_old_no").isNotNull()
-    )
+    w = Window.orderBy("_no")
+    as_new = F.when(F.lag("_no").over(w).isNotNull(), F.struct(F.col("_no").alias("into"), F.lit(False).alias("is_old")))
+    following = F.lead("_no").over(w)
+    as_old = F.when(following.isNotNull(), F.struct(following.alias("into"), F.lit(True).alias("is_old")))
+    numbers = snapshots.select(F.col(number).alias("_no")).distinct()
+    return numbers.select("_no", F.array_compact(F.array(as_new, as_old)).alias("_steps"))
 
 
 def validity_history(

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.config import run_folder
+from sessionkit.config import job_folder, run_folder
 from sessionkit.functions.time import epoch_seconds, local_to_utc, ntz_from_seconds
 from sessionkit.operators import metrics
 from sessionkit.operators.incremental import merge_batch, numbered_sessions
@@ -44,7 +44,7 @@ from sessionkit.plans.clickstream import (
 )
 from sessionkit.plans.scores import SCORE_COLUMNS, SNAPSHOT_DIFF_SQL, dump_changes
 from sessionkit.sources.csv import click_ingest, score_ingest
-from sessionkit.sources.tables import click_events, csv_lines, score_snapshots
+from sessionkit.sources.tables import click_events, csv_lines, score_snapshots, write_table
 from sessionkit.sources.versioned import VersionedTable
 
 SESSIONIZED_VIEW = "sessionized_events"
@@ -65,18 +65,6 @@ SELECT event_id, category, product, user_id, t AS event_time, event_type,
 FROM session_rows"""
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return out_dir or run_folder(spark, job)
-
-
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Sessionized event tables in UTC
 
@@ -108,9 +96,9 @@ def sessionize_utc(events: DataFrame, rule: Sessionizer) -> DataFrame:
 def gap_session_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sessionize the clickstream in UTC by 300 s gaps, number sessions by end
     time, write the sessionized events and register them as a view."""
-    out = _out(spark, out_dir, "gap_sessions")
+    out = job_folder(spark, out_dir, "gap_sessions")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    result = _write(sessionize_utc(events, gap_rule(GAP)), os.path.join(out, "events"))
+    result = write_table(sessionize_utc(events, gap_rule(GAP)), os.path.join(out, "events"))
     result.createOrReplaceTempView(SESSIONIZED_VIEW)
     return result
 
@@ -128,9 +116,9 @@ def product_change_session_job(
 ) -> DataFrame:
     """Sessionize the clickstream in UTC at 300 s gaps or product changes
     within a series and write the sessionized events."""
-    out = _out(spark, out_dir, "product_sessions")
+    out = job_folder(spark, out_dir, "product_sessions")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    return _write(sessionize_utc(events, change_rule("product", GAP)), os.path.join(out, "events"))
+    return write_table(sessionize_utc(events, change_rule("product", GAP)), os.path.join(out, "events"))
 
 
 PRODUCT_CHANGE_SESSION_JOB_SQL = (
@@ -149,21 +137,11 @@ def session_metrics_report(
     durations, sessions per duration band and the ten products with most
     time over product-change sessions. Writes one table per metric, then the
     joined report."""
-    out = _out(spark, out_dir, "session_report")
+    out = job_folder(spark, out_dir, "session_report")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    gap = session_summary(events, KEYS, rule=gap_rule(GAP))
-
-    mean = metrics.mean_duration(gap, ["category"], "event").withColumnRenamed(
-        "mean_duration", "mean_by_event"
-    )
-    median = metrics.median_duration(gap, ["category"], distinct=True).withColumnRenamed(
-        "median_duration", "median_distinct"
-    )
-    band = metrics.duration_band(F.col("duration"))
-    bands = gap.groupBy("category").agg(
-        F.count(F.when(band == metrics.DURATION_BANDS[0], 1)).alias("lt_1min"),
-        F.count(F.when(band == metrics.DURATION_BANDS[1], 1)).alias("min_1_5"),
-        F.count(F.when(band == metrics.DURATION_BANDS[2], 1)).alias("gt_5min"),
+    durations = write_table(
+        metrics.duration_report(session_summary(events, KEYS, rule=gap_rule(GAP)), ["category"]),
+        os.path.join(out, "durations"),
     )
     top = metrics.top_items(product_seconds(spark, base_dir, change_rule("product", GAP)), ["category"], "product")
     top = top.groupBy("category").agg(
@@ -172,16 +150,14 @@ def session_metrics_report(
         ).alias("top_products")
     )
     tables = {
-        "mean_by_event": mean,
-        "median_distinct": median,
-        "duration_bands": bands,
+        "mean_by_event": durations.select("category", "mean_by_event"),
+        "median_distinct": durations.select("category", "median_distinct"),
+        "duration_bands": durations.select("category", "lt_1min", "min_1_5", "gt_5min"),
         "top_products": top,
     }
-    saved = {name: _write(df, os.path.join(out, name)) for name, df in tables.items()}
-    report = saved["mean_by_event"]
-    for name in ("median_distinct", "duration_bands", "top_products"):
-        report = join_null_safe(report, saved[name], ["category"], "left")
-    return _write(
+    saved = {name: write_table(df, os.path.join(out, name)) for name, df in tables.items()}
+    report = join_null_safe(durations, saved["top_products"], ["category"], "left")
+    return write_table(
         report.select(
             "category", "mean_by_event", "median_distinct", "lt_1min", "min_1_5", "gt_5min", "top_products"
         ),
@@ -196,7 +172,7 @@ def session_metrics_report(
 def session_fold_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the gap session table, give sessions unique ids by (end,
     category, user_id), expand to events and join event details back."""
-    out = _out(spark, out_dir, "session_fold")
+    out = job_folder(spark, out_dir, "session_fold")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
     table = session_table(events, KEYS, rule=gap_rule(GAP)).withColumn(
         "_end", epoch_seconds("session_end")
@@ -209,7 +185,7 @@ def session_fold_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
         "session_id",
     )
     attached = attach_sessions(ided, events, KEYS, carry=["session_id"])
-    return _write(
+    return write_table(
         attached.select(
             "category",
             "user_id",
@@ -231,18 +207,18 @@ def session_fold_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def latest_score_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark every score row at its user's latest date within each dump and
     write the marked table."""
-    out = _out(spark, out_dir, "latest_scores")
+    out = job_folder(spark, out_dir, "latest_scores")
     snaps = score_snapshots(spark, base_dir).select(*SCORE_COLUMNS)
     marked = mark_latest(snaps, ["snapshot_no", "user_id"], "score_date")
-    return _write(marked, os.path.join(out, "marked"))
+    return write_table(marked, os.path.join(out, "marked"))
 
 
 def snapshot_diff_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each score dump with the next and write the change set,
     partitioned by the newer dump."""
-    out = _out(spark, out_dir, "snapshot_diff")
+    out = job_folder(spark, out_dir, "snapshot_diff")
     changes = dump_changes(score_snapshots(spark, base_dir))
-    saved = _write(changes, os.path.join(out, "changes"), partition_by=["new_snapshot_no"])
+    saved = write_table(changes, os.path.join(out, "changes"), partition_by=["new_snapshot_no"])
     return saved.select("new_snapshot_no", "user_id", "score_date", "score", "status")
 
 
@@ -375,19 +351,19 @@ def incremental_session_merge(
 def click_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load landing clickstream CSV lines into a typed event table and a
     quarantine of unusable lines."""
-    out = _out(spark, out_dir, "click_ingest")
+    out = job_folder(spark, out_dir, "click_ingest")
     good, bad = click_ingest(csv_lines(spark, base_dir))
-    _write(bad, os.path.join(out, "quarantine"))
-    return _write(good, os.path.join(out, "events"))
+    write_table(bad, os.path.join(out, "quarantine"))
+    return write_table(good, os.path.join(out, "events"))
 
 
 def score_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load landing score CSV lines into a typed score table per snapshot and
     a quarantine of unusable lines."""
-    out = _out(spark, out_dir, "score_ingest")
+    out = job_folder(spark, out_dir, "score_ingest")
     good, bad = score_ingest(csv_lines(spark, base_dir))
-    _write(bad, os.path.join(out, "quarantine"))
-    return _write(good, os.path.join(out, "scores"))
+    write_table(bad, os.path.join(out, "quarantine"))
+    return write_table(good, os.path.join(out, "scores"))
 
 
 # ---------------------------------------------------------------------------

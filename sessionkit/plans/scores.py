@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.operators.snapshots import (
-    consecutive_pairs,
+    label_changes,
     latest_row,
     mark_latest,
     mark_latest_one,
-    snapshot_diff as snapshot_diff_op,
+    snapshot_steps,
     validity_history,
 )
 from sessionkit.sources.tables import score_snapshots
@@ -76,17 +76,15 @@ def dump_changes(snaps: DataFrame) -> DataFrame:
     Columns: ``new_snapshot_no``, ``user_id``, ``score_date``, ``score``,
     ``status``; distinct rows.
     """
-    pairs = consecutive_pairs(snaps, "snapshot_no")
-    rows = snaps.select("snapshot_no", "user_id", "score_date", "score")
-    # The pairs table has one row per dump, so broadcasting it is safe.
-    old = rows.join(F.broadcast(pairs), rows.snapshot_no == pairs._old_no).select(
-        F.col("_new_no").alias("new_snapshot_no"), "user_id", "score_date", "score"
+    steps = snapshot_steps(snaps, "snapshot_no")
+    # One row per dump, so broadcasting is safe.
+    rows = snaps.join(F.broadcast(steps), F.col("snapshot_no") == F.col("_no")).select(
+        "user_id", "score_date", "score", F.explode("_steps").alias("_step")
     )
-    new = rows.join(F.broadcast(pairs.select("_new_no")), rows.snapshot_no == pairs._new_no).select(
-        F.col("snapshot_no").alias("new_snapshot_no"), "user_id", "score_date", "score"
+    rows = rows.select(
+        F.col("_step.into").alias("new_snapshot_no"), "user_id", "score_date", "score", "_step.is_old"
     )
-    diff = snapshot_diff_op(old, new, DIFF_KEYS, "score")
-    return diff.select(*DIFF_KEYS, "score", "status")
+    return label_changes(rows, DIFF_KEYS, "score", "is_old").select(*DIFF_KEYS, "score", "status")
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,3 +155,34 @@ q AS (SELECT p.*, nums.pos, nums.next_no,
 SELECT user_id, score_date, score, CAST(min(snapshot_no) AS INTEGER) AS valid_from,
        CAST(arg_max_null(next_no, pos) AS INTEGER) AS valid_to
 FROM q GROUP BY user_id, score_date, score, isl"""
+
+
+def score_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the dumps after the first in which any of the user's score rows
+    came or went; 0 for users whose rows never change."""
+    snaps = score_snapshots(spark, base_dir)
+    history = validity_history(snaps, "snapshot_no", ["user_id", "score_date", "score"])
+    # One number, read from the table's statistics.
+    first = snaps.agg(F.min("snapshot_no")).first()[0]
+    changes = history.select("user_id", F.explode(F.array("valid_from", "valid_to")).alias("_no"))
+    return changes.groupBy("user_id").agg(
+        F.count_distinct(F.when(F.col("_no") > F.lit(first), F.col("_no"))).alias("changed_dumps")
+    )
+
+
+SCORE_VOLATILITY_SQL = """
+WITH nums AS (SELECT snapshot_no AS no, lag(snapshot_no) OVER (ORDER BY snapshot_no) AS before
+              FROM (SELECT DISTINCT snapshot_no FROM score_snapshots)),
+states AS (
+  SELECT snapshot_no, user_id,
+         list_sort(list(DISTINCT concat_ws('|', coalesce(CAST(score_date AS VARCHAR), 'none'),
+                                           coalesce(CAST(score AS VARCHAR), 'none')))) AS state
+  FROM score_snapshots GROUP BY snapshot_no, user_id
+),
+users AS (SELECT DISTINCT user_id FROM score_snapshots)
+SELECT u.user_id, count(*) FILTER (WHERE n.before IS NOT NULL AND a.state IS DISTINCT FROM b.state)
+         AS changed_dumps
+FROM users u CROSS JOIN nums n
+LEFT JOIN states a ON a.snapshot_no = n.no AND a.user_id IS NOT DISTINCT FROM u.user_id
+LEFT JOIN states b ON b.snapshot_no = n.before AND b.user_id IS NOT DISTINCT FROM u.user_id
+GROUP BY u.user_id"""

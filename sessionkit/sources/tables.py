@@ -7,6 +7,7 @@ lazy DataFrames, so column pruning and filters reach the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back, which also cuts its lineage."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def click_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The click event log: one row per delivered click, copies included."""
     return read_table(spark, base_dir, "click_events")
