@@ -6,17 +6,19 @@ split into small blocks that are contiguous in the order, each block is
 handled by an ordinary partitioned window, and only one row per block (then
 per minute, then per day) is carried across blocks. The day table is bounded
 by the number of calendar days the data spans, so broadcasting it is safe at
-any data volume.
+any data volume. Row numbers come from ranges of the order instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionkit.config import run_folder
 from sessionkit.operators.keys import join_null_safe
+from sessionkit.sources.tables import write_table
 
 SECONDS_PER_DAY = 86_400
 
@@ -91,62 +93,31 @@ def previous_in_order(
     return out.drop("_v", "_blk", "_min", "_day", "_prev")
 
 
-def number_rows(
-    df: DataFrame,
-    order: Sequence[str],
-    block: Sequence[str],
-    day: Column,
-    name: str,
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... n over the whole table in ascending ``order``
-    (NULLs first).
+    (NULLs first). The order must be total, or ties get an arbitrary order.
 
-    ``block`` must be a leading part of ``order`` and ``day`` a non-decreasing
-    function of the first order column with few distinct values (such as the
-    day of a time). The order must be total, or ties get an arbitrary order.
-    Each block is numbered by its own window; block sizes are summed per day
-    and over days, and only the day table passes through one partition.
+    Rows are sorted by ranges of the order, which split wherever many rows lie
+    close together, and written with their place in their range. Only the number
+    of rows of each range, one row per task, crosses ranges.
     """
-    order = list(order)
-    block = list(block)
-    if order[: len(block)] != block:
-        raise ValueError("block must be a leading part of order")
-    rest = order[len(block) :]
-    rows = df.withColumn("_day", day)
-    if rest:
-        wl = Window.partitionBy(*block).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-        rows = rows.withColumn("_local", F.row_number().over(wl).cast("long"))
-    else:
-        rows = rows.withColumn("_local", F.lit(1).cast("long"))
-    blocks = rows.groupBy("_day", *block).agg(F.count(F.lit(1)).alias("_size"))
-    wb = Window.partitionBy("_day").orderBy(*[F.col(c).asc_nulls_first() for c in block])
-    blocks = blocks.withColumn(
-        "_in_day",
-        F.coalesce(
-            F.sum("_size").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    )
-    days = blocks.groupBy("_day").agg(F.sum("_size").alias("_day_size"))
-    days = days.withColumn(
-        "_before_day",
-        F.coalesce(
-            F.sum("_day_size").over(
-                Window.orderBy(F.col("_day").asc_nulls_first()).rowsBetween(
-                    Window.unboundedPreceding, -1
-                )
-            ),
-            F.lit(0),
-        ),
-    )
-    # One row per distinct day: bounded by the calendar, safe to broadcast.
-    blocks = blocks.join(F.broadcast(days.select("_day", "_before_day")), "_day")
-    blocks = blocks.select(
-        *block, (F.col("_before_day") + F.col("_in_day")).alias("_offset")
-    )
-    out = join_null_safe(rows, blocks, block)
-    return out.withColumn(name, F.col("_offset") + F.col("_local")).drop(
-        "_day", "_local", "_offset"
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The id counts a task's rows from 0 in its low 33 bits; the task is above them.
+    placed = (
+        df.repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_task", F.shiftright("_id", 33))
+        .withColumn("_place", F.col("_id").bitwiseAND((1 << 33) - 1) + 1)
+        .drop("_id")
     )
+    placed = write_table(placed, run_folder(spark, "numbered_rows"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    tasks = tasks.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    out = placed.join(F.broadcast(tasks), "_task")
+    return out.withColumn(name, F.col("_before") + F.col("_place")).drop("_task", "_place", "_before")
 
 
 def dense_rank_seconds(df: DataFrame, col: str, name: str) -> DataFrame:

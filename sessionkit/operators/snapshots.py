@@ -157,18 +157,18 @@ def label_changes(
 
 
 def snapshot_steps(snapshots: DataFrame, number: str) -> DataFrame:
-    """One row per snapshot number, in ``_no``, and the comparisons it takes part in.
+    """One row per snapshot number, in ``_new_no``, and the comparisons it takes part in.
 
     ``_steps`` is an array of ``into`` (the newer number of a pair of consecutive
     snapshots) and ``is_old``. Built from the distinct numbers only, so it is as
     small as the number of snapshots.
     """
-    w = Window.orderBy("_no")
-    as_new = F.when(F.lag("_no").over(w).isNotNull(), F.struct(F.col("_no").alias("into"), F.lit(False).alias("is_old")))
-    following = F.lead("_no").over(w)
+    w = Window.orderBy("_new_no")
+    as_new = F.when(F.lag("_new_no").over(w).isNotNull(), F.struct(F.col("_new_no").alias("into"), F.lit(False).alias("is_old")))
+    following = F.lead("_new_no").over(w)
     as_old = F.when(following.isNotNull(), F.struct(following.alias("into"), F.lit(True).alias("is_old")))
-    numbers = snapshots.select(F.col(number).alias("_no")).distinct()
-    return numbers.select("_no", F.array_compact(F.array(as_new, as_old)).alias("_steps"))
+    numbers = snapshots.select(F.col(number).alias("_new_no")).distinct()
+    return numbers.select("_new_no", F.array_compact(F.array(as_new, as_old)).alias("_steps"))
 
 
 def validity_history(

@@ -175,7 +175,7 @@ SESSIONIZE_PRODUCT_CHANGE_GLOBAL_SQL = GLOBAL_PRODUCT_SESSION_ROWS_SQL + _SESSIO
 def session_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap sessions via the session table, expanded and joined back to events."""
     events = _events(spark, base_dir)
-    table = session_table_op(events, KEYS, rule=gap_rule(GAP))
+    table = session_table_op(events, KEYS, rule=gap_rule(GAP), every_event=False)
     return attach_sessions(table, events, KEYS).select(*SESSION_COLUMNS)
 
 
@@ -580,13 +580,15 @@ def gap_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     rows = with_seconds(_events(spark, base_dir), "event_time")
     secs = second_sessions(rows, KEYS, rule=gap_rule(GAP))
-    first = secs.where(F.col("_prev_t").isNotNull()).select(
-        "category", gap_band(F.col(SECOND) - F.col("_prev_t")).alias("band"), F.lit(1).cast("long").alias("_c")
+    gaps = F.array(
+        F.struct(
+            gap_band(F.col(SECOND) - F.col("_prev_t")).alias("band"),
+            F.col("_prev_t").isNotNull().cast("long").alias("gaps"),
+        ),
+        F.struct(F.lit(GAP_BANDS[0]).alias("band"), (F.col("_n") - 1).alias("gaps")),
     )
-    zeros = secs.where(F.col("_n") > 1).select(
-        "category", F.lit(GAP_BANDS[0]).alias("band"), (F.col("_n") - 1).cast("long").alias("_c")
-    )
-    return first.unionByName(zeros).groupBy("category", "band").agg(F.sum("_c").alias("gaps"))
+    counted = secs.select("category", F.inline(gaps)).where("gaps > 0")
+    return counted.groupBy("category", "band").agg(F.sum("gaps").alias("gaps"))
 
 
 GAP_HISTOGRAM_SQL = (
@@ -672,7 +674,7 @@ def session_route_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
         ).distinct()
 
     by_row = bounds(sessionize(events, KEYS, rule=rule), "a")
-    table = session_table_op(events, KEYS, rule=rule)
+    table = session_table_op(events, KEYS, rule=rule, every_event=False)
     by_table = bounds(attach_sessions(table, events, KEYS), "b")
     by_gather = bounds(sessionize_by_gathering(events, KEYS, gap_seconds=GAP), "c")
     on = [*KEYS, "event_time"]

@@ -19,8 +19,12 @@ from sessionkit.functions.time import epoch_seconds, local_to_utc, ntz_from_seco
 from sessionkit.operators import metrics
 from sessionkit.operators.incremental import merge_batch, numbered_sessions
 from sessionkit.operators.keys import join_null_safe
-from sessionkit.operators.ordering import SECONDS_PER_DAY, dense_rank_seconds, number_rows
-from sessionkit.operators.session_routes import attach_sessions, session_table
+from sessionkit.operators.ordering import dense_rank_seconds
+from sessionkit.operators.session_routes import (
+    assign_session_ids,
+    attach_sessions,
+    session_table,
+)
 from sessionkit.operators.sessions import (
     SECOND,
     Sessionizer,
@@ -69,13 +73,18 @@ FROM session_rows"""
 # Sessionized event tables in UTC
 
 
-def sessionize_utc(events: DataFrame, rule: Sessionizer) -> DataFrame:
+def sessionize_utc(events: DataFrame, rule: Sessionizer, out: str) -> DataFrame:
     """Sessionize events on their UTC time (event_time read as client local
-    time) and number sessions table-wide by the dense rank of their end."""
+    time) and number sessions table-wide by the dense rank of their end.
+
+    The session of each active second is written to ``out`` first, as the
+    ranking reads it several times.
+    """
     utc = events.withColumn("event_time", local_to_utc("event_time"))
     rows = with_seconds(utc, "event_time")
-    secs = second_sessions(rows, KEYS, rule=rule).select(
-        *KEYS, SECOND, "session_no", "_start", "_end"
+    secs = write_table(
+        second_sessions(rows, KEYS, rule=rule).select(*KEYS, SECOND, "session_no", "_start", "_end"),
+        os.path.join(out, "seconds"),
     )
     ided = dense_rank_seconds(secs, "_end", "session_id")
     joined = join_null_safe(rows, ided, [*KEYS, SECOND])
@@ -98,7 +107,7 @@ def gap_session_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     time, write the sessionized events and register them as a view."""
     out = job_folder(spark, out_dir, "gap_sessions")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    result = write_table(sessionize_utc(events, gap_rule(GAP)), os.path.join(out, "events"))
+    result = write_table(sessionize_utc(events, gap_rule(GAP), out), os.path.join(out, "events"))
     result.createOrReplaceTempView(SESSIONIZED_VIEW)
     return result
 
@@ -118,7 +127,7 @@ def product_change_session_job(
     within a series and write the sessionized events."""
     out = job_folder(spark, out_dir, "product_sessions")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    return write_table(sessionize_utc(events, change_rule("product", GAP)), os.path.join(out, "events"))
+    return write_table(sessionize_utc(events, change_rule("product", GAP), out), os.path.join(out, "events"))
 
 
 PRODUCT_CHANGE_SESSION_JOB_SQL = (
@@ -174,16 +183,9 @@ def session_fold_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     category, user_id), expand to events and join event details back."""
     out = job_folder(spark, out_dir, "session_fold")
     events = click_events(spark, base_dir).select(*EVENT_COLUMNS)
-    table = session_table(events, KEYS, rule=gap_rule(GAP)).withColumn(
-        "_end", epoch_seconds("session_end")
-    )
-    ided = number_rows(
-        table,
-        ["_end", *KEYS],
-        ["_end", KEYS[0]],
-        F.floor(F.col("_end") / SECONDS_PER_DAY),
-        "session_id",
-    )
+    table = session_table(events, KEYS, rule=gap_rule(GAP), every_event=False)
+    table = table.withColumn("_end", epoch_seconds("session_end"))
+    ided = assign_session_ids(table, KEYS, mode="unique")
     attached = attach_sessions(ided, events, KEYS, carry=["session_id"])
     return write_table(
         attached.select(

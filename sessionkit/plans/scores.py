@@ -78,7 +78,7 @@ def dump_changes(snaps: DataFrame) -> DataFrame:
     """
     steps = snapshot_steps(snaps, "snapshot_no")
     # One row per dump, so broadcasting is safe.
-    rows = snaps.join(F.broadcast(steps), F.col("snapshot_no") == F.col("_no")).select(
+    rows = snaps.join(F.broadcast(steps), F.col("snapshot_no") == F.col("_new_no")).select(
         "user_id", "score_date", "score", F.explode("_steps").alias("_step")
     )
     rows = rows.select(

@@ -121,7 +121,7 @@ def test_number_rows_matches_row_number(spark, rows):
     df = spark.createDataFrame(rows, "e long, c string, u string")
     order = [F.col("e"), F.col("c").asc_nulls_first(), F.col("u").asc_nulls_first()]
     naive = df.withColumn("want", F.row_number().over(Window.orderBy(*order)))
-    got = number_rows(naive, ["e", "c", "u"], ["e", "c"], F.floor(F.col("e") / 86_400), "n")
+    got = number_rows(naive, ["e", "c", "u"], "n")
     assert all(r.n == r.want for r in got.collect())
 
 

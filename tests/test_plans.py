@@ -76,10 +76,10 @@ def window_nodes(df):
     ids=lambda q: q.__name__,
 )
 def test_unpartitioned_windows_only_over_small_tables(spark, data_root, query):
-    """A window without PARTITION BY runs only over one row per day or per
-    dump, never over rows or sessions."""
+    """A window without PARTITION BY runs only over one row per day, per
+    task or per dump, never over rows or sessions."""
     nodes = window_nodes(query(spark, os.path.join(data_root, "sf0.001")))
     assert nodes
     for partition, output in nodes:
         if partition in ("List()", "Vector()", "[]"):
-            assert "_day" in output or "_new_no" in output, output
+            assert any(c in output for c in ("_day", "_task", "_new_no")), output
