@@ -12,13 +12,18 @@ active seconds are sorted per key, and a new session starts where an item
 begins at least ``gap`` seconds after every earlier item ended. A key's
 window holds its sessions plus the batch's active seconds, both bounded by
 the time span, not by the row count.
+
+The order of merging does not matter. A table that grows by many batches can
+therefore store each batch's own sessions (:func:`batch_sessions`) and combine
+them when it is read (:func:`combined_sessions`), so a batch writes no more than
+itself, however large the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.time import ntz_from_seconds
@@ -34,7 +39,7 @@ def batch_intervals(rows: DataFrame, keys: Sequence[str], ts: str = "event_time"
     return secs.select(*keys, F.col(SECOND).alias("_start"), F.col(SECOND).alias("_end"), "events")
 
 
-def merge_intervals(items: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+def merge_intervals(items: DataFrame, keys: Sequence[str], gap: int | Column) -> DataFrame:
     """Merge intervals of each key that lie less than ``gap`` seconds apart."""
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("_start", "_end")
@@ -77,6 +82,18 @@ def merge_batch(
     return untouched.unionByName(merged)
 
 
+def batch_sessions(
+    rows: DataFrame, keys: Sequence[str], gap: int = 300, ts: str = "event_time"
+) -> DataFrame:
+    """The sessions of one batch of event rows taken alone, with the gap they were split at."""
+    return merge_batch(None, rows, keys, gap, ts).withColumn("_gap", F.lit(gap))
+
+
+def combined_sessions(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The session table of all rows, from the sessions of each batch."""
+    return merge_intervals(batches, keys, F.col("_gap"))
+
+
 def numbered_sessions(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Present a stored session table: key, ``session_no`` from 1 in time
     order, ``session_start``, ``session_end`` and ``events``."""

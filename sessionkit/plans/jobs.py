@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from sessionkit.config import job_folder, run_folder
 from sessionkit.functions.time import epoch_seconds, local_to_utc, ntz_from_seconds
 from sessionkit.operators import metrics
-from sessionkit.operators.incremental import merge_batch, numbered_sessions
+from sessionkit.operators.incremental import (
+    batch_sessions,
+    combined_sessions,
+    numbered_sessions,
+)
 from sessionkit.operators.keys import join_null_safe
 from sessionkit.operators.ordering import dense_rank_seconds
 from sessionkit.operators.session_routes import (
@@ -301,18 +305,16 @@ def merge_arrival_days(
     wait for a later call. Without it all days given count as complete.
 
     New days are first staged under ``state_dir``, partitioned by arrival day,
-    so each step reads only its own day. Each day's rows are
-    merged into the stored sessions (only keys present that day are touched)
-    and the new version is committed with the day as its step, so a restart
-    resumes after the last merged day. Returns the session table with
-    session numbers.
+    so each step reads only its own day. Each day adds its own sessions to the
+    stored ones, whose files stay as they are, and is committed as one step, so a
+    restart resumes after the last merged day. Sessions of several days that
+    touch become one when the table is read. Returns it with session numbers.
     """
     spark = events.sparkSession
     table = VersionedTable(spark, os.path.join(state_dir, "sessions"))
     staged_path = os.path.join(state_dir, "arrivals")
     last = table.last_committed()
     done = None if last is None else last[1]
-    stored = None if last is None else table.read(last[0])
     version = 0 if last is None else last[0]
     day = F.unix_date(utc_day(F.col("received_at")))
     staged = events.select(*KEYS, "event_time", day.alias("_arrival_day"))
@@ -331,10 +333,11 @@ def merge_arrival_days(
     for d in days:
         batch = arrivals.where(F.col("_arrival_day") == d)
         version += 1
-        stored = table.commit(merge_batch(stored, batch, KEYS, gap), version, int(d))
+        table.commit(batch_sessions(batch, KEYS, gap), version, int(d))
+    stored = table.parts()
     if stored is None:
         raise ValueError("no rows to merge")
-    return numbered_sessions(stored, KEYS)
+    return numbered_sessions(combined_sessions(stored, KEYS), KEYS)
 
 
 def incremental_session_merge(

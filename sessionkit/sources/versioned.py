@@ -1,6 +1,6 @@
 """A table kept as numbered versions plus a commit log, written only by Spark.
 
-Each step writes its whole result to ``<root>/versions/v=<n>`` and then
+Each step writes its whole result, or the part that it adds, to ``<root>/versions/v=<n>`` and then
 appends one row ``(version, step)`` to ``<root>/log``. A version counts only
 once its log row exists, so a job that stops between the two writes redoes
 that step on restart and overwrites the half-finished version folder: steps
@@ -57,6 +57,15 @@ class VersionedTable:
         last = self.last_committed()
         return None if last is None else self.read(last[0])
 
+    def parts(self) -> DataFrame | None:
+        """All committed versions together, for tables whose steps each add a part."""
+        log = self.log()
+        # One row per step.
+        versions = [] if log is None else [r[0] for r in log.select("version").distinct().collect()]
+        if not versions:
+            return None
+        return self.spark.read.parquet(*map(self._version_path, sorted(versions)))
+
     def commit(self, df: DataFrame, version: int, step: int) -> DataFrame:
         """Write ``df`` as ``version`` for ``step``, log it, and read it back."""
         df.write.mode("overwrite").parquet(self._version_path(version))

@@ -1,12 +1,11 @@
 """Gap sessions maintained over the click stream.
 
 Each micro-batch drops late rows (arrival more than ``late_after`` after the
-event time read as client local time), counts them, and merges the rest into
-a stored session table (see :mod:`sessionkit.operators.incremental`): only
-keys present in the batch are touched. The session table is committed as
-versions numbered by batch id; a replayed batch whose version is already
-committed is skipped, so restarts never apply a batch twice. Duration bands are
-counted from the session table when they are read.
+event time read as client local time), counts them, and adds the sessions of the
+rest to the stored ones (see :mod:`sessionkit.operators.incremental`), which stay
+as they are. Each batch is committed under its id; a replayed batch that is
+already committed is skipped, so restarts never apply a batch twice. Sessions of
+several batches are combined, and duration bands counted, when they are read.
 
 No watermark is used: events with broken clocks (far future times) would
 push it forward and drop valid rows; the lateness rule is applied per row.
@@ -23,7 +22,11 @@ from pyspark.sql.types import StructType
 
 from sessionkit.operators import metrics
 from sessionkit.operators.cleaning import delay_micros
-from sessionkit.operators.incremental import merge_batch, numbered_sessions
+from sessionkit.operators.incremental import (
+    batch_sessions,
+    combined_sessions,
+    numbered_sessions,
+)
 from sessionkit.sources.versioned import VersionedTable
 from sessionkit.streaming.ingest import ANY_AGE
 
@@ -68,8 +71,7 @@ def run_session_stream(
             "batch_id", F.lit(batch_id)
         ).write.mode("overwrite").parquet(os.path.join(state_dir, "late", f"batch_id={batch_id}"))
         kept = flagged.where(~F.col("_late"))
-        stored = sessions.current()
-        sessions.commit(merge_batch(stored, kept, keys, gap), batch_id, batch_id)
+        sessions.commit(batch_sessions(kept, keys, gap), batch_id, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -80,22 +82,27 @@ def run_session_stream(
     query.awaitTermination()
 
 
-def current_sessions(spark: SparkSession, state_dir: str, keys: Sequence[str] = ("category", "user_id")) -> DataFrame:
-    """The maintained session table with session numbers."""
-    stored = VersionedTable(spark, os.path.join(state_dir, "sessions")).current()
+def _stored_sessions(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
+    stored = VersionedTable(spark, os.path.join(state_dir, "sessions")).parts()
     if stored is None:
         raise ValueError("no batch has been merged yet")
-    return numbered_sessions(stored, list(keys))
+    return combined_sessions(stored, list(keys))
+
+
+def current_sessions(
+    spark: SparkSession, state_dir: str, keys: Sequence[str] = ("category", "user_id")
+) -> DataFrame:
+    """The maintained session table with session numbers."""
+    return numbered_sessions(_stored_sessions(spark, state_dir, keys), list(keys))
 
 
 def current_duration_bands(
     spark: SparkSession, state_dir: str, keys: Sequence[str] = ("category", "user_id")
 ) -> DataFrame:
     """Duration band counts per first key, from the maintained session table."""
-    stored = VersionedTable(spark, os.path.join(state_dir, "sessions")).current()
-    if stored is None:
-        raise ValueError("no batch has been merged yet")
-    summary = stored.withColumn("duration", F.col("_end") - F.col("_start"))
+    summary = _stored_sessions(spark, state_dir, keys).withColumn(
+        "duration", F.col("_end") - F.col("_start")
+    )
     return metrics.duration_buckets(summary, [keys[0]], keys[-1])
 
 

@@ -147,6 +147,7 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
     state = str(tmp_path / "state")
     first_day = df.agg(F.min(F.to_date("received_at"))).first()[0]
     merge_arrival_days(df.where(F.to_date("received_at") == first_day), state)
+    written = {f: f.stat().st_mtime_ns for f in tmp_path.glob("state/sessions/versions/*/*.parquet")}
     # Half of the second day has arrived; it waits until it is complete.
     second_day = first_day + dt.timedelta(days=1)
     half = df.where((F.to_date("received_at") <= second_day) & (F.hour("received_at") < 12))
@@ -159,6 +160,8 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
         ).collect()
     }
     assert got == want
+    # Later days leave the files of the first as they are.
+    assert written and all(f.stat().st_mtime_ns == at for f, at in written.items())
     steps = [r.step for r in VersionedTable(spark, os.path.join(state, "sessions")).log().collect()]
     assert len(steps) == len(set(steps))
 
