@@ -10,7 +10,9 @@ and characters tried one by one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 from math import log10
 
 import pyarrow as pa
@@ -95,20 +97,30 @@ def _parts(value: str, plain: str, at: int, words: dict[str, float]):
         yield letters, _ANY_WORD_COST
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
-    """Guesses needed to find ``value``, as a power of ten.
+def guess_cost(
+    value: str, words: tuple[str, ...] = COMMON_WORDS, enough: float = float("inf")
+) -> float:
+    """Guesses needed to find ``value``, as a power of ten, but at most ``enough``.
 
     Dynamic programming over the positions: the cheapest way to reach each end
-    is the cheapest way to reach a part's start plus that part.
+    is the cheapest way to reach a part's start plus that part. Ways that cost
+    ``enough`` are not followed further, so long random values end early.
     """
     ranks = _ranks(words)
-    plain = value.lower().translate(_LOOKALIKE)
-    least = [0.0] + [float("inf")] * len(value)
+    lower = value.lower()
+    plain = lower.translate(_LOOKALIKE)
+    least = [0.0] + [enough] * len(value)
+    furthest = 0
     for at in range(len(value)):
-        lower = _parts(value, plain if value[at].isalpha() else value.lower(), at, ranks)
-        for end, cost in lower:
-            single = end == at + 1
-            least[end] = min(least[end], least[at] + cost + (0 if single else _PART_COST))
+        if at > furthest:
+            return enough
+        if least[at] >= enough:
+            continue
+        for end, cost in _parts(value, plain if value[at].isalpha() else lower, at, ranks):
+            total = least[at] + cost + (0 if end == at + 1 else _PART_COST)
+            if total < least[end]:
+                least[end] = total
+                furthest = max(furthest, end)
     return least[-1]
 
 
@@ -127,11 +139,15 @@ def find_secrets(text: str, least_cost: float = 12.0) -> list[tuple[str, int, in
     hinted = []
     if ":" in text or "=" in text:
         known += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        known.sort(key=lambda s: s[1])
+        starts = [start for _, start, _ in known]
+        # The furthest end among the known findings before each one.
+        taken = [0, *accumulate((end for _, _, end in known), max)]
         hinted = [
             ("guess", *m.span())
             for m in _HINT.finditer(text)
-            if not any(s < m.end() and m.start() < e for _, s, e in known)
-            and guess_cost(m[1]) >= least_cost
+            if taken[bisect_left(starts, m.end())] <= m.start()
+            and guess_cost(m[1], enough=least_cost) >= least_cost
         ]
     return sorted(known + hinted, key=lambda s: (s[1], KINDS.index(s[0])))
 

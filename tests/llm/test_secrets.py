@@ -40,6 +40,18 @@ def test_costly_values_behind_weak_hints():
     assert find_secrets("The author: somebody, see chapter: seventeen") == []
 
 
+def test_cost_stops_at_enough():
+    for value in ["summer2024", "x7Kp9!qLm2Zt", "aaaa-bbbb-cccc", "qwertyuiop!"]:
+        assert guess_cost(value, enough=6.0) == min(6.0, guess_cost(value))
+
+
+def test_long_values_and_many_findings():
+    assert find_secrets("auth=" + "=" * 300_000) == []
+    assert [s[0] for s in find_secrets("auth=" + "x7Kp9!qLm2Zt" * 30_000)] == ["guess"]
+    many = find_secrets("api_key=abcdefgh pwd=x7Kp9!qLm2Zt\n" * 20_000)
+    assert [s[0] for s in many] == ["assign", "guess"] * 20_000
+
+
 def test_columns(spark):
     texts = [None, "", "clean text", f"a password={HEX}\nb", "word " * 50_000 + KEY]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
