@@ -152,15 +152,19 @@ def near_duplicate_groups(
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group.
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id.
 
-    Of repeated rows one stays. Rows without an id stay if their group has no
-    id at all.
+    Rows without an id come after all others. Rows that share an id but not a
+    text are told apart by a hash of the text; of repeated rows one stays.
     """
-    groups = near_duplicate_groups(docs, doc_id, text)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")
+    row = F.struct(F.col(doc_id).isNull().alias("unnamed"), doc_id, F.xxhash64(text).alias("text"))
+    marked = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(marked, "_row", text)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    copies = Window.partitionBy("_row").orderBy(F.lit(0))
+    return (
+        marked.join(kept, "_row", "left_semi")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .drop("_row", "_copy")
     )
-    chosen = docs.join(kept.distinct(), F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi")
-    first = Window.partitionBy(doc_id, F.xxhash64(text)).orderBy(F.lit(0))
-    return chosen.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")

@@ -80,3 +80,9 @@ def test_groups_with_nulls_copies_and_other_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 2, 5, 7]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_where_ids_repeat_or_lack(spark):
+    rows = [(3, "one two three"), (5, "one two three"), (5, "other words here"), (None, "One two three"), (None, "left alone"), (None, "Left alone")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or -1, r.text.lower()) for r in kept) == [(-1, "left alone"), (3, "one two three"), (5, "other words here")]
