@@ -28,6 +28,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Names such as ``has-sidebar`` tell of a page's layout, not of the element itself.
+_LAYOUT_NAME = re.compile(r"(?<![\w-])(?:has|with|without|no)[-_][\w-]+", re.I)
 
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
@@ -39,15 +41,20 @@ _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _CONTENT_TAGS = frozenset("article main".split())
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset head".split())
 _CONTENT_NAMES = frozenset("article content entry post story body main text prose".split())
+#: With these in its name, a header is that of the article and not of the page.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright discussion disqus dropdown footer form gdpr header login "
+    "ad ads adslot advert advertisement adverts advertising alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright discussion disqus "
+    "dropdown footer form gdpr header login "
     "masthead menu modal nav navbar navigation newsletter notice notification pager pagination "
     "popup promo promotion promoted recommended related replies reply respond search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Cost of a label that the nearest telling element speaks against.
 _PLACE_COST = 4.0
+#: The same for a main heading that no other element tells of.
+_HEADING_COST = 1.0
 _LINK_COST = 3.0
 #: Cost of telling two neighbouring blocks apart, if they have the same parent.
 _SMOOTHNESS = 0.8
@@ -83,13 +90,16 @@ def _place(tag: str, attributes: str, outer: float) -> float:
         if kind == "hidden" or (kind == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return -2 * _PLACE_COST
         if kind in ("class", "id", "role"):
-            names.update(x.lower() for x in _NAME_PARTS.findall(value))
+            parts = _NAME_PARTS.findall(_LAYOUT_NAME.sub("", value))
+            names.update(x.lower() for x in parts)
+    if names & _ARTICLE_NAMES:
+        names.discard("header")
     if tag not in ("body", "html") and names & _BOILERPLATE_NAMES:
         return -_PLACE_COST
     if tag in _CONTENT_TAGS or names & _CONTENT_NAMES:
         # Inside boilerplate, such as a list of comments, an article is a part of it.
         return outer if outer < 0 else _PLACE_COST
-    return outer
+    return outer or _HEADING_COST * (tag == "h1")
 
 
 @dataclass(slots=True)
@@ -158,8 +168,8 @@ def text_blocks(html: str) -> list[Block]:
 def _preference(block: Block) -> float:
     """Cost of the label boilerplate less that of the label content."""
     words = block.text.count(" ") + 1
-    length = min(words, 40) / 20 - 0.5
-    return block.place + length - _LINK_COST * block.link_share * (block.place <= 0)
+    length = min(words, 20) / 10 - 0.5
+    return block.place + length - _LINK_COST * block.link_share * (block.place < _PLACE_COST)
 
 
 def _smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:

@@ -25,6 +25,9 @@ TEXT = "Title\nFirst & bold text. Next\nOk."
         f"<article>{ARTICLE}<script>if (a < b) '</p>'</script><style>p{{}}</style><!-- <p>no</p> --></article>",
         f"<div id='cookie-notice'>We use cookies</div><div class='post-content'>{ARTICLE}</div>"
         "<div class='sidebar'><ul><li><a href=x>Other</a></ul></div>",
+        f"<div class='layout has-sidebar no-ads'><article>{ARTICLE}</article><div class='side'>More</div></div>",
+        f"<div role=alert>Closed today</div><div role=main>{ARTICLE}</div><div role=contentinfo>Imprint</div>",
+        f"<div class='main-header'>Shop</div><div class='post-header'>{ARTICLE}</div>",
         f"<ARTICLE title='a > b'>{ARTICLE}</ARTICLE><p hidden>Secret</p><div role=navigation>More</div>",
     ],
 )
@@ -37,6 +40,9 @@ def test_pages_without_telling_elements():
     links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(6))
     page = f"<ul>{links}</ul><div><p>{sentence}</p><p>Short one.</p><p>{sentence}</p></div><ul>{links}</ul>"
     assert main_text(page) == f"{sentence}\nShort one.\n{sentence}"
+    menu = "<div><a href='/'>Home</a> <a href='/news'>News</a></div>"
+    page = f"<h1><a href='/'>Site</a></h1>{menu}<div><h1>Title</h1><p>{sentence}</p></div>{menu}"
+    assert main_text(page) == f"Title\n{sentence}"
 
 
 def test_broken_and_empty_pages(spark):
