@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionkit.functions.rounding import mean_half_up
+from sessionkit.operators.session_routes import event_gaps
 from sessionkit.operators.snapshots import mark_latest_one
 from sessionkit.sources.csv import click_ingest
 
@@ -44,3 +46,15 @@ def test_one_latest_row_after_repartitioning(spark):
     assert {r.user: r["count"] for r in latest} == {**{u: 1 for u in range(50)}, None: 1}
     assert Counter(tuple(r)[:4] for r in marked.collect()) == Counter(rows)
     assert marked.select("user").count() == len(rows)
+
+
+def test_one_gap_per_second_after_repartitioning(spark):
+    rows = [(u, datetime(2026, 3, 1, 10, m), e) for u in range(40) for m in (0, 2) for e in (7, 7, 7, 8)]
+    rows += [(99, datetime(2026, 3, 1, 10, m), e) for m in (0, 2) for e in (None, None, 1)]
+    frame = spark.createDataFrame(rows, "user int, event_time timestamp_ntz, event_id int").repartition(8)
+    got = Counter((r.user, r.event_id, r.gap_seconds) for r in event_gaps(frame, ["user"]).collect())
+    expected = Counter()
+    for u in range(40):
+        expected += Counter({(u, 7, None): 1, (u, 7, 120): 1, (u, 7, 0): 4, (u, 8, 0): 2})
+    expected += Counter({(99, None, None): 1, (99, None, 120): 1, (99, None, 0): 2, (99, 1, 0): 2})
+    assert got == expected
