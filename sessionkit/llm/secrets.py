@@ -1,8 +1,9 @@
 """Credentials in texts: by known shapes, and by how hard a value is to guess.
 
 Known shapes are assignments to names such as ``password``, access key ids and
-long hexadecimal strings. Values that stand behind weaker hints (``auth=``,
-``pwd:``) count only if guessing them would be costly. The cost is that of the
+long hexadecimal strings. Their values end at the first unusual character. The
+whole value behind these names, weaker ones (``auth=``, ``pwd:``) or ``Bearer``
+counts too if guessing it would be costly. The cost is that of the
 cheapest way to cut the value into common words, dates, repeats, keyboard walks
 and characters tried one by one.
 """
@@ -10,7 +11,8 @@ and characters tried one by one.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from math import log10
@@ -29,10 +31,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _HINT = re.compile(
-    r"""(?:pass|pwd|passphrase|pin|credentials?|auth|bearer|login|key)["']?\x20*[:=]\x20*"""
-    r"""["']?([^\s"'<>]{8,})""",
+    r"""(?:(?:password|passwd|pass|passphrase|pwd|pin|secret|token|credentials?|authorization|auth"""
+    r"""|bearer|login|api_?key|key)["']?\x20*[:=]\x20*|bearer\x20+)"""
+    r"""(?:"([^\s"]{8,})|'([^\s']{8,})|([^\s"'<>]{8,}))""",
     re.I | re.A,
 )
+#: No name with its quote and sign is longer.
+_LONGEST_NAME = 16
 
 #: Words that people build passwords from; callers may pass their own.
 COMMON_WORDS = (
@@ -129,26 +134,37 @@ def _ranks(words: tuple[str, ...]) -> dict[str, float]:
     return {w: log10(rank + 1) for rank, w in enumerate(words, 1)}
 
 
+def _costly_values(text: str, least_cost: float) -> Iterator[tuple[int, int]]:
+    """Spans of names with values that are hard to guess.
+
+    The end of a value is searched again, as it may be a name whose own value follows.
+    """
+    at = end = 0
+    while m := _HINT.search(text, at):
+        if m.end() > end and guess_cost(m[m.lastindex], enough=least_cost) >= least_cost:
+            yield m.span()
+        end = max(end, m.end())
+        at = max(m.start(m.lastindex), m.end() - _LONGEST_NAME)
+
+
 def find_secrets(text: str, least_cost: float = 12.0) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each finding in code points, by start and then kind.
 
-    Findings of kind ``guess`` do not overlap those of known shapes.
+    Findings of kind ``guess`` may overlap those of known shapes, but none lies within one.
     """
     known = [("hex", *m.span()) for m in _HEX.finditer(text)]
     known += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    hinted = []
     if ":" in text or "=" in text:
         known += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        known.sort(key=lambda s: s[1])
-        starts = [start for _, start, _ in known]
-        # The furthest end among the known findings before each one.
-        taken = [0, *accumulate((end for _, _, end in known), max)]
-        hinted = [
-            ("guess", *m.span())
-            for m in _HINT.finditer(text)
-            if taken[bisect_left(starts, m.end())] <= m.start()
-            and guess_cost(m[1], enough=least_cost) >= least_cost
-        ]
+    known.sort(key=lambda s: s[1])
+    starts = [start for _, start, _ in known]
+    # The furthest end among the known findings before each one.
+    taken = [0, *accumulate((end for _, _, end in known), max)]
+    hinted = [
+        ("guess", start, end)
+        for start, end in _costly_values(text, least_cost)
+        if taken[bisect_right(starts, start)] < end
+    ]
     return sorted(known + hinted, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -40,6 +40,20 @@ def test_costly_values_behind_weak_hints():
     assert find_secrets("The author: somebody, see chapter: seventeen") == []
 
 
+def test_whole_values_behind_every_name():
+    for text in [
+        'password="x7Kp9!qLm2Zt"',
+        "password=hunter2!Xk9#vQ",
+        "api_key=abcdef!x7Kp9!qLm2Zt",
+        "Bearer eyJhbGciOi.J9x7Kp9qLm2Zt",
+        "login: password: x7Kp9!qLm2Zt",
+    ]:
+        assert mask_secrets(f"Authorization: {text} end").replace('"', "").endswith("[secret] end")
+        assert "guess" in [s[0] for s in find_secrets(text)]
+    assert [s[0] for s in find_secrets("password=hunter2!Xk9#vQ")] == ["assign", "guess"]
+    assert find_secrets("The bearer certificates and a secret: something") == [("assign", 30, 47)]
+
+
 def test_cost_stops_at_enough():
     for value in ["summer2024", "x7Kp9!qLm2Zt", "aaaa-bbbb-cccc", "qwertyuiop!"]:
         assert guess_cost(value, enough=6.0) == min(6.0, guess_cost(value))
