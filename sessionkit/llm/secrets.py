@@ -58,10 +58,23 @@ _DATE_COST, _ANY_WORD_COST = log10(150 * 366), 5.3
 #: For each further part, as an attacker does not know how many there are.
 _PART_COST = 0.5
 _LONGEST_PART = 40
+#: Pairs of letters that words hardly ever have, and letters without a vowel; these count as random.
+_NOT_IN_WORDS = re.compile(
+    r"b[qxz]|c[fgjvwx]|d[xq]|f[jqxz]|g[jqxz]|h[jqx]|j[qwxy]|k[qxz]|l[qx]|m[jqxz]|p[jqvxz]|q[^aiu]"
+    r"|s[x]|t[jqx]|v[bfjmqwxz]|w[gjquvxz]|x[bdgjknrwxz]|y[jqy]|z[fjqx]"
+    r"|(?<![a-z])[bcdfghj-np-tvwxz]{4,}(?![^\W\d_])",
+    re.I,
+)
+#: Random values of 8 letters pass; a word with a date behind it does not.
+LEAST_COST = 11.1
 
 
-def _character_cost(c: str) -> float:
-    return log10(10 if c.isdigit() else 26 if c.isalpha() else 33)
+def _character_cost(value: str) -> float:
+    """Cost of one character tried from the kinds of characters that ``value`` has."""
+    digits, small = any(map(str.isdigit, value)), any(map(str.islower, value))
+    capitals = any(map(str.isupper, value))
+    others = not all(c.isdigit() or c.isalpha() for c in value)
+    return log10(10 * digits + 26 * small + 26 * capitals + 33 * others or 26)
 
 
 def _walk_length(value: str, at: int) -> int:
@@ -77,9 +90,9 @@ def _walk_length(value: str, at: int) -> int:
     return best
 
 
-def _parts(value: str, plain: str, at: int, words: dict[str, float]):
-    """``(end, cost)`` of every pattern that begins at a position."""
-    yield at + 1, _character_cost(value[at])
+def _parts(value: str, plain: str, at: int, words: dict[str, float], one: float):
+    """``(end, cost)`` of every pattern that begins at a position; ``one`` is a character's cost."""
+    yield at + 1, one
     for end in range(at + 3, min(len(value), at + _LONGEST_PART) + 1):
         cost = words.get(plain[at:end])
         if cost is not None:
@@ -91,14 +104,18 @@ def _parts(value: str, plain: str, at: int, words: dict[str, float]):
         while value.startswith(unit, end):
             end += size
         if end - at >= max(3, 2 * size):
-            yield end, sum(map(_character_cost, unit)) + log10((end - at) / size)
+            yield end, size * one + log10((end - at) / size)
     walk = _walk_length(plain, at)
     if walk >= 4:
         yield at + walk, log10(len(_WALKS) * 20 * walk)
     letters = at
     while letters < len(value) and letters - at < _LONGEST_PART and value[letters].isalpha():
         letters += 1
-    if letters - at >= 4 and not value[at:letters].isupper() and value[at + 1 : letters].islower():
+    if (
+        letters - at >= 4
+        and (value[at + 1 : letters].islower() or value[at:letters].isupper())
+        and not _NOT_IN_WORDS.search(value, at, letters)
+    ):
         yield letters, _ANY_WORD_COST
 
 
@@ -115,13 +132,13 @@ def guess_cost(
     lower = value.lower()
     plain = lower.translate(_LOOKALIKE)
     least = [0.0] + [enough] * len(value)
-    furthest = 0
+    furthest, one = 0, _character_cost(value)
     for at in range(len(value)):
         if at > furthest:
             return enough
         if least[at] >= enough:
             continue
-        for end, cost in _parts(value, plain if value[at].isalpha() else lower, at, ranks):
+        for end, cost in _parts(value, plain if value[at].isalpha() else lower, at, ranks, one):
             total = least[at] + cost + (0 if end == at + 1 else _PART_COST)
             if total < least[end]:
                 least[end] = total
@@ -147,7 +164,7 @@ def _costly_values(text: str, least_cost: float) -> Iterator[tuple[int, int]]:
         at = max(m.start(m.lastindex), m.end() - _LONGEST_NAME)
 
 
-def find_secrets(text: str, least_cost: float = 12.0) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each finding in code points, by start and then kind.
 
     Findings of kind ``guess`` may overlap those of known shapes, but none lies within one.

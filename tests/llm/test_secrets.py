@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from string import ascii_letters, ascii_lowercase, digits
+
 from pyspark.sql import functions as F
 
 from sessionkit.llm.secrets import find_secrets, guess_cost, mask_secrets, secret_spans, without_secrets
@@ -54,6 +57,16 @@ def test_whole_values_behind_every_name():
     assert find_secrets("The bearer certificates and a secret: something") == [("assign", 30, 47)]
 
 
+def test_random_values_of_eight_characters():
+    rng = random.Random(5)
+    for alphabet, share in [(ascii_letters + digits, 0.97), (ascii_lowercase + digits, 0.75)]:
+        made = ["".join(rng.choices(alphabet, k=8)) for _ in range(500)]
+        assert sum(bool(find_secrets(f"pwd={v}")) for v in made) > share * 500
+    assert mask_secrets("pwd=x7Kp9!qL") == "[secret]"
+    for easy in ["background", "Background2024", "20240131", "31.12.1999", "qwertyuiop", "P4ssw0rd1", "BACKGROUND", "Settings12"]:
+        assert find_secrets(f"pwd={easy}") == []
+
+
 def test_cost_stops_at_enough():
     for value in ["summer2024", "x7Kp9!qLm2Zt", "aaaa-bbbb-cccc", "qwertyuiop!"]:
         assert guess_cost(value, enough=6.0) == min(6.0, guess_cost(value))
