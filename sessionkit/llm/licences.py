@@ -1,8 +1,9 @@
 """Licence notices in texts by the Dice coefficient of word bigrams.
 
-Each line is compared with the notices of known licences. Two sets of bigrams
-can only be similar if their sizes are, so a line meets few notices and most
-lines none.
+Lines, or windows of words anywhere in a text, are compared with the notices of
+known licences. Two sets of bigrams can only be similar if their sizes are, so a
+line meets few notices and most lines none. A text has windows like a notice
+only if it holds most of the notice's bigrams, which few texts do.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionkit.llm.licence_texts import TEXTS
+
 #: Notices by SPDX identifier, or ``None`` for a notice that grants no licence.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -46,19 +49,8 @@ def bigrams(words: str) -> Column:
     return F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def licence_notices(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    notices: tuple[tuple[str | None, str], ...] = NOTICES,
-    least: float = 0.8,
-) -> DataFrame:
-    """One row for each line that resembles a notice: its most similar one.
-
-    Columns: ``doc_id``, ``line`` (from 0), ``licence``, ``notice`` and
-    ``similarity`` (``least`` to 1). Ties go to the notice that sorts first.
-    Null and empty texts have no notices; repeated rows are reported each.
-    """
+def _with_pairs(docs: DataFrame, notices: tuple[tuple[str | None, str], ...]) -> tuple[list, Column]:
+    """The notices with their bigrams, as rows and as a constant array."""
     named = F.array(
         *(
             F.struct(F.lit(name).cast("string").alias("licence"), F.lit(t).alias("notice"))
@@ -82,6 +74,23 @@ def licence_notices(
             for n in known
         )
     )
+    return known, constant
+
+
+def licence_notices(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    notices: tuple[tuple[str | None, str], ...] = NOTICES,
+    least: float = 0.8,
+) -> DataFrame:
+    """One row for each line that resembles a notice: its most similar one.
+
+    Columns: ``doc_id``, ``line`` (from 0), ``licence``, ``notice`` and
+    ``similarity`` (``least`` to 1). Ties go to the notice that sorts first.
+    Null and empty texts have no notices; repeated rows are reported each.
+    """
+    known, constant = _with_pairs(docs, notices)
     lines = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line", "content"),
@@ -120,3 +129,92 @@ def licence_notices(
             (-F.col("best.distance")).alias("similarity"),
         )
     )
+
+
+def licence_passages(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    notices: tuple[tuple[str | None, str], ...] = NOTICES + TEXTS,
+    least: float = 0.8,
+) -> DataFrame:
+    """One row for each passage that resembles a notice, wherever it begins and ends.
+
+    Columns as for :func:`licence_notices`; ``line`` is where the passage begins.
+    Of overlapping passages the one that shares most with its notice counts.
+    """
+    known, constant = _with_pairs(docs, notices)
+    every = F.array(*map(F.lit, sorted({p for n in known for p in n["pairs"]})))
+    ratio = least / (2 - least)
+
+    def held(notice: Column) -> Column:
+        return F.size(F.array_intersect("seen", notice["pairs"])) >= ratio * F.size(notice["pairs"]) - 1e-9
+
+    def windows(notice: Column) -> Column:
+        """Windows from each shared bigram on; long notices need not be tried at every length."""
+        size = F.size(notice["pairs"])
+        shortest, longest = F.ceil(size * ratio - 1e-9).cast("int"), F.floor(size / ratio + 1e-9).cast("int")
+        step = F.greatest(F.lit(1), F.floor(size / 16).cast("int"))
+        lengths = F.array_distinct(F.concat(F.sequence(shortest, longest, step), F.array(size)))
+        starts = F.filter(
+            F.sequence(F.lit(0), F.size("pairs") - 1),
+            lambda i: F.array_contains(notice["pairs"], F.get("pairs", i)),
+        )
+        return F.flatten(F.transform(starts, lambda i: F.transform(lengths, lambda n: compared(notice, i, n))))
+
+    def compared(notice: Column, start: Column, length: Column) -> Column:
+        window = F.slice("pairs", start + 1, length)
+        shared = F.size(F.array_intersect(window, notice["pairs"]))
+        dice = 2 * shared / (F.size(F.array_distinct(window)) + F.size(notice["pairs"]))
+        return F.struct(
+            start.alias("start"),
+            shared.alias("shared"),
+            (-dice).alias("distance"),
+            notice["notice"].alias("notice"),
+            notice["licence"].alias("licence"),
+            (start + length + 1).alias("end"),
+        )
+
+    def rank(passage: Column) -> Column:
+        return F.struct(-passage["shared"], passage["distance"], passage["notice"])
+
+    def add(kept: Column, passage: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (
+            F.when((F.size(kept) == 0) | (last["end"] <= passage["start"]), F.concat(kept, F.array(passage)))
+            .when(rank(passage) < rank(last), F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(passage)))
+            .otherwise(kept)
+        )
+
+    found = F.filter(F.flatten(F.transform("near", windows)), lambda p: p["distance"] <= -least)
+    size = F.size("words") - 1
+    pairs = F.zip_with(
+        F.slice("words", 1, size), F.slice("words", 2, size), lambda a, b: F.concat_ws(" ", a, b)
+    )
+    line_of_word = F.flatten(
+        F.transform(
+            F.split("text", "\n"),
+            lambda content, i: F.array_repeat(i, F.size(F.filter(words(content), lambda w: w != ""))),
+        )
+    )
+    return (
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+        .withColumn("words", once(words(F.col("text"))))
+        .where(F.size("words") > 1)
+        .withColumn("pairs", once(pairs))
+        .withColumn("seen", once(F.array_intersect("pairs", every)))
+        .where(F.size("seen") > 0)
+        .withColumn("near", once(F.filter(constant, held)))
+        .where(F.size("near") > 0)
+        .withColumn("found", once(F.array_sort(found)))
+        .where(F.size("found") > 0)
+        .withColumn("lines", once(line_of_word))
+        .withColumn("best", F.explode(F.aggregate("found", F.slice("found", 1, 0), add)))
+        .select(
+            "doc_id",
+            F.get("lines", F.col("best.start")).alias("line"),
+            F.col("best.licence").alias("licence"),
+            F.col("best.notice").alias("notice"),
+            (-F.col("best.distance")).alias("similarity"),
+        )
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sessionkit.llm import decontamination, secrets, toxicity
 from sessionkit.llm.chat import chat_examples, read_conversations
 from sessionkit.llm.html_text import extracted_text
-from sessionkit.llm.licences import licence_notices
+from sessionkit.llm.licences import licence_passages
 from sessionkit.llm.nearest import nearest_vectors
 from sessionkit.llm.packing import pack_documents
 from sessionkit.llm.simhash import near_duplicate_groups
@@ -37,8 +37,8 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def licence_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines of the documents that state a licence."""
-    return licence_notices(table(spark, base_dir, "documents"))
+    """Passages of the documents that state a licence."""
+    return licence_passages(table(spark, base_dir, "documents"))
 
 
 def exact_top_k(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import random
 import re
 
 from sessionkit.llm import nearest
-from sessionkit.llm.licences import NOTICES, licence_notices
+from sessionkit.llm.licence_texts import TEXTS
+from sessionkit.llm.licences import NOTICES, licence_notices, licence_passages
 from sessionkit.llm.nearest import nearest_vectors
 
 
@@ -46,6 +47,22 @@ def test_each_line_gets_its_most_similar_notice(spark):
     assert licence_notices(docs.limit(0)).count() == 0
 
 
+def test_passages_within_lines_and_across_them(spark):
+    texts = [
+        "Copyright 2020 Acme. All rights reserved.",
+        "Some words\n\nThis file is licensed under the\n * Apache License, Version 2.0, as are others.",
+        "All rights reserved.\nReleased under the MIT License",
+        "all rights and no duties",
+        None,
+        "",
+    ]
+    texts += [f"first line\n# {text}\nlast line" for _, text in TEXTS]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = sorted((r.doc_id, r.line, str(r.licence)) for r in licence_passages(docs).collect())
+    assert got[:4] == [(0, 0, "None"), (1, 2, "Apache-2.0"), (2, 0, "None"), (2, 1, "MIT")]
+    assert got[4:] == [(i, 1, licence) for i, (licence, _) in enumerate(TEXTS, 6)]
+
+
 def plain_nearest(rows, queries, k):
     whole = {}
     for i, v in rows:
