@@ -44,6 +44,15 @@ def test_ids_equal_those_of_the_tokenizer_file(reference):
         assert np.frombuffer(bpe(FOLDER).encode(text), "<u4").tolist() == ids_of(reference, text)
 
 
+def test_names_of_special_tokens_are_ordinary_text():
+    """A document cannot set a special token by writing its name."""
+    plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    for text in ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>\n"]:
+        ids = np.frombuffer(bpe(FOLDER).encode(text), "<u4").tolist()
+        assert ids == ids_of(plain, text) and 50256 not in ids
+
+
 def test_section_counts_follow_first_bytes(spark, reference):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "a\nb", "x"), (1, " ", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, section string")
