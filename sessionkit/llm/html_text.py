@@ -51,8 +51,17 @@ _BOILERPLATE_NAMES = frozenset(
     "popup promo promotion promoted recommended related replies reply respond search share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Inside an article, longer names tell of boilerplate only if their other words are of these.
+_CONTAINER_WORDS = frozenset(
+    "area bar block bottom box button buttons container group icons inner item items left link links list "
+    "main post posts primary right secondary section slot top unit wrap wrapper".split()
+)
+#: Ids inside an article are often made from its headings; these are not.
+_BOILERPLATE_IDS = frozenset("adslot breadcrumb breadcrumbs comments disqus masthead navbar respond sidebar".split())
 #: Cost of a label that the nearest telling element speaks against.
 _PLACE_COST = 4.0
+#: The same for the elements made for articles, which tell more than names do.
+_ARTICLE_COST = 5.0
 #: The same for a main heading that no other element tells of.
 _HEADING_COST = 1.0
 _LINK_COST = 3.0
@@ -79,12 +88,26 @@ class Block:
     place: float
 
 
+def _tells_of_boilerplate(kind: str, value: str) -> bool:
+    """Whether a class, role or id inside an article has a name that as a whole means boilerplate."""
+    for name in _LAYOUT_NAME.sub("", value).split():
+        parts = {x.lower() for x in _NAME_PARTS.findall(name)}
+        if kind == "id":
+            if name.lower() in _BOILERPLATE_IDS:
+                return True
+        elif parts & _BOILERPLATE_NAMES and parts <= _BOILERPLATE_NAMES | _CONTAINER_WORDS:
+            if not ("header" in parts and parts & _ARTICLE_NAMES):
+                return True
+    return False
+
+
 def _place(tag: str, attributes: str, outer: float) -> float:
     """What an element says of its text, or else what its parent says."""
     if tag in _BOILERPLATE_TAGS:
         # The header of an article holds its title.
         return outer if tag == "header" and outer > 0 else -_PLACE_COST
     names: set[str] = set()
+    boilerplate = False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         kind, value = name.lower(), value.strip("\"'")
         if kind == "hidden" or (kind == "style" and re.search(r"display\s*:\s*none", value, re.I)):
@@ -92,13 +115,16 @@ def _place(tag: str, attributes: str, outer: float) -> float:
         if kind in ("class", "id", "role"):
             parts = _NAME_PARTS.findall(_LAYOUT_NAME.sub("", value))
             names.update(x.lower() for x in parts)
+            boilerplate = boilerplate or (outer >= _ARTICLE_COST and _tells_of_boilerplate(kind, value))
     if names & _ARTICLE_NAMES:
         names.discard("header")
-    if tag not in ("body", "html") and names & _BOILERPLATE_NAMES:
+    if outer < _ARTICLE_COST:
+        boilerplate = tag not in ("body", "html") and bool(names & _BOILERPLATE_NAMES)
+    if boilerplate:
         return -_PLACE_COST
     if tag in _CONTENT_TAGS or names & _CONTENT_NAMES:
         # Inside boilerplate, such as a list of comments, an article is a part of it.
-        return outer if outer < 0 else _PLACE_COST
+        return outer if outer < 0 else _ARTICLE_COST if tag in _CONTENT_TAGS else max(outer, _PLACE_COST)
     return outer or _HEADING_COST * (tag == "h1")
 
 
@@ -165,10 +191,16 @@ def text_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _preference(block: Block) -> float:
-    """Cost of the label boilerplate less that of the label content."""
+def _preference(block: Block, told: bool) -> float:
+    """Cost of the label boilerplate less that of the label content.
+
+    Unless an element of the page has ``told`` where its content is, short text
+    without links is not taken for boilerplate.
+    """
     words = block.text.count(" ") + 1
     length = min(words, 20) / 10 - 0.5
+    if not told and not block.link_share:
+        length = max(length, 0.1)
     return block.place + length - _LINK_COST * block.link_share * (block.place < _PLACE_COST)
 
 
@@ -259,7 +291,8 @@ def _source_side(excess, links, settled) -> list[bool]:
 def main_text(html: str) -> str:
     """The page's content blocks in order, one in a line."""
     blocks = text_blocks(html)
-    content = minimum_cut([_preference(b) for b in blocks], _smoothness(blocks))
+    told = any(b.place > 0 for b in blocks)
+    content = minimum_cut([_preference(b, told) for b in blocks], _smoothness(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
 
 

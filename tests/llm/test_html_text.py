@@ -45,6 +45,20 @@ def test_pages_without_telling_elements():
     assert main_text(page) == f"Title\n{sentence}"
 
 
+def test_sections_named_after_their_headings():
+    page = (
+        "<article><h1>Title</h1><section id='related-work'><h2 id='search-results'>Search results</h2>"
+        "<p>Found.</p></section><h2 id=search>Search</h2><div class='related-posts'>Read on</div></article>"
+    )
+    assert main_text(page) == "Title\nSearch results\nFound.\nSearch"
+
+
+def test_short_items_without_telling_elements():
+    items = ["Flour", "Two eggs", "Milk", "Salt"]
+    page = "<nav><a href='/'>Home</a></nav><ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    assert main_text(page) == "\n".join(items)
+
+
 def test_broken_and_empty_pages(spark):
     long = "<article>" + "<p>word </p>" * 20_000
     rows = [None, "", "<", "plain text that stands on its own " * 3, "<p", "<!-- open", "<article><p>a<p>b", long]
