@@ -12,12 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm import decontamination, secrets, toxicity
+from sessionkit.llm import decontamination, quality, secrets, toxicity
 from sessionkit.llm.chat import chat_examples, read_conversations
 from sessionkit.llm.html_text import extracted_text
 from sessionkit.llm.licences import licence_passages
 from sessionkit.llm.nearest import nearest_vectors
 from sessionkit.llm.packing import pack_documents
+from sessionkit.llm.prefix_trie import ends_digests, prefix_trie
 from sessionkit.llm.simhash import near_duplicate_groups
 from sessionkit.llm.token_counts import section_token_counts
 
@@ -136,3 +137,37 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(listed(by_shape), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def prefix_nodes(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Each beginning that conversations share, with a digest of those it ends.
+
+    ``saved_tokens`` counts a token for each byte.
+    """
+    trie = prefix_trie(turns, conv_ids)
+    return trie.nodes.join(ends_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of each document and whether its label was kept from training.
+
+    Labels of one document in four, by a checksum of the id, are kept. The length
+    of a document, as the table states it, is the metadata that counts.
+    """
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    kept = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    length = F.floor(F.log2(F.col("n_chars") + 1))
+    model = quality.fit_quality(docs, labels.where(~kept), [length])
+    score = quality.quality_score(F.col("text"), model, [length])
+    return docs.select(
+        "doc_id", F.coalesce(kept, F.lit(False)).alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
