@@ -4,14 +4,17 @@ Known shapes are assignments to names such as ``password``, access key ids and
 long hexadecimal strings. Their values end at the first unusual character. The
 whole value behind these names, weaker ones (``auth=``, ``pwd:``) or ``Bearer``
 counts too if guessing it would be costly. The cost is that of the
-cheapest way to cut the value into common words, dates, repeats, keyboard walks
-and characters tried one by one.
+cheapest way to cut the value into common words, other words by their letters,
+dates, repeats, keyboard walks and characters tried one by one. Settings and
+paths are long but made of words, so the cost must also come near to that of
+trying every character.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -21,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionkit.llm.licence_texts import TEXTS
+
 #: In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -30,43 +35,66 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_HINT = re.compile(
+_NAME = (
     r"""(?:(?:password|passwd|pass|passphrase|pwd|pin|secret|token|credentials?|authorization|auth"""
     r"""|bearer|login|api_?key|key)["']?\x20*[:=]\x20*|bearer\x20+)"""
-    r"""(?:"([^\s"]{8,})|'([^\s']{8,})|([^\s"'<>]{8,}))""",
+)
+_INNER_NAME = re.compile(_NAME, re.I | re.A)
+_HINT = re.compile(
+    _NAME + r"""(?:"([^\s"]{8,})|'([^\s']{8,})|([^\s"'<>]{8,}))""",
     re.I | re.A,
 )
 #: No name with its quote and sign is longer.
 _LONGEST_NAME = 16
 
-#: Words that people build passwords from; callers may pass their own.
+#: Words that people build passwords from, and those that names and plain values are made of.
 COMMON_WORDS = (
     "password", "passwort", "secret", "admin", "administrator", "login", "welcome", "letmein",
     "master", "monkey", "dragon", "shadow", "sunshine", "princess", "football", "baseball",
     "superman", "batman", "trustno", "iloveyou", "hello", "freedom", "whatever", "starwars",
     "summer", "winter", "spring", "autumn", "test", "guest", "root", "user", "default", "change",
     "changeme", "example", "sample", "temp", "demo", "null", "none", "true", "false", "public",
+    "the", "of", "and", "to", "in", "is", "that", "it", "for", "on", "are", "as", "with", "at", "be",
+    "this", "have", "from", "or", "one", "by", "not", "what", "all", "when", "your", "can", "there",
+    "use", "an", "each", "which", "how", "their", "if", "will", "up", "other", "about", "out", "many",
+    "then", "them", "some", "more", "see", "no", "way", "than", "first", "who", "now", "day", "get",
+    "set", "may", "part", "key", "value", "name", "id", "new", "old", "file", "path", "data", "type",
+    "com", "org", "net", "www", "http", "https", "local", "host", "server", "config", "self", "env",
 )
+#: Letters of a word, or of a list's entry, that are looked at together.
+_LONGEST_PART = 40
 _WALKS = ("qwertyuiop", "qwertzuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 _LOOKALIKE = str.maketrans("013457@$!", "oieastasi")
 _DATE = re.compile(
     r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?"
     r"|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d"
 )
+_WORD = re.compile(rf"[A-Z]{{4,{_LONGEST_PART}}}|[^\W\d_][^\W\d_A-Z]{{3,{_LONGEST_PART}}}")
 #: Guesses as powers of ten: any day of 150 years; any word of a large dictionary.
 _DATE_COST, _ANY_WORD_COST = log10(150 * 366), 5.3
+#: Letters that cost less on average follow one another as they do in words.
+_LETTER_COST = 1.4
 #: For each further part, as an attacker does not know how many there are.
 _PART_COST = 0.5
-_LONGEST_PART = 40
-#: Pairs of letters that words hardly ever have, and letters without a vowel; these count as random.
-_NOT_IN_WORDS = re.compile(
-    r"b[qxz]|c[fgjvwx]|d[xq]|f[jqxz]|g[jqxz]|h[jqx]|j[qwxy]|k[qxz]|l[qx]|m[jqxz]|p[jqvxz]|q[^aiu]"
-    r"|s[x]|t[jqx]|v[bfjmqwxz]|w[gjquvxz]|x[bdgjknrwxz]|y[jqy]|z[fjqx]"
-    r"|(?<![a-z])[bcdfghj-np-tvwxz]{4,}(?![^\W\d_])",
-    re.I,
-)
 #: Random values of 8 letters pass; a word with a date behind it does not.
 LEAST_COST = 11.1
+#: A value of words is far cheaper than trying all characters, and a random one is not.
+LEAST_SHARE = 0.72
+#: Longer values are weighed in pieces of this length that overlap by half.
+_PIECE = 64
+
+
+@lru_cache(maxsize=1)
+def _letter_costs() -> dict[str, float]:
+    """Guesses for a letter behind another, by how often it stands there in the licence texts.
+
+    A space stands for the beginning of a word.
+    """
+    words = re.findall("[a-z]+", " ".join(text for _, text in TEXTS).lower())
+    pairs = Counter(pair for word in words for pair in zip(" " + word, word, strict=False))
+    first = Counter(a for a, _ in pairs.elements())
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return {a + b: -log10((pairs[a, b] + 0.5) / (first[a] + 13)) for a in " " + letters for b in letters}
 
 
 def _character_cost(value: str) -> float:
@@ -108,15 +136,10 @@ def _parts(value: str, plain: str, at: int, words: dict[str, float], one: float)
     walk = _walk_length(plain, at)
     if walk >= 4:
         yield at + walk, log10(len(_WALKS) * 20 * walk)
-    letters = at
-    while letters < len(value) and letters - at < _LONGEST_PART and value[letters].isalpha():
-        letters += 1
-    if (
-        letters - at >= 4
-        and (value[at + 1 : letters].islower() or value[at:letters].isupper())
-        and not _NOT_IN_WORDS.search(value, at, letters)
-    ):
-        yield letters, _ANY_WORD_COST
+    for word in filter(None, [_WORD.match(value, at)]):
+        pairs, letters = _letter_costs(), " " + word[0].lower()
+        cost = sum(pairs.get(letters[i : i + 2], one) for i in range(len(word[0])))
+        yield word.end(), min(cost, _ANY_WORD_COST) if cost < _LETTER_COST * len(word[0]) else cost
 
 
 def guess_cost(
@@ -151,14 +174,27 @@ def _ranks(words: tuple[str, ...]) -> dict[str, float]:
     return {w: log10(rank + 1) for rank, w in enumerate(words, 1)}
 
 
+@lru_cache(maxsize=4096)
+def _is_costly(piece: str, least_cost: float) -> bool:
+    least = max(least_cost, LEAST_SHARE * _character_cost(piece) * len(piece))
+    return guess_cost(piece, enough=least) >= least
+
+
+def is_random(value: str, least_cost: float = LEAST_COST) -> bool:
+    """Whether a value, or some stretch of a long one, is hard to guess and not made of words."""
+    starts = range(0, max(1, len(value) - _PIECE // 2), _PIECE // 2)
+    return any(_is_costly(value[i : i + _PIECE], least_cost) for i in starts)
+
+
 def _costly_values(text: str, least_cost: float) -> Iterator[tuple[int, int]]:
     """Spans of names with values that are hard to guess.
 
-    The end of a value is searched again, as it may be a name whose own value follows.
+    Values inside a value, as in ``auth=user=me&pin=...``, are weighed one by one. The
+    end of a value is searched again, as it may be a name whose own value follows.
     """
     at = end = 0
     while m := _HINT.search(text, at):
-        if m.end() > end and guess_cost(m[m.lastindex], enough=least_cost) >= least_cost:
+        if m.end() > end and any(is_random(v, least_cost) for v in _INNER_NAME.split(m[m.lastindex])):
             yield m.span()
         end = max(end, m.end())
         at = max(m.start(m.lastindex), m.end() - _LONGEST_NAME)
