@@ -3,11 +3,15 @@
 Lines, or windows of words anywhere in a text, are compared with the notices of
 known licences. Two sets of bigrams can only be similar if their sizes are, so a
 line meets few notices and most lines none. A text has windows like a notice
-only if it holds most of the notice's bigrams, which few texts do.
+only if it holds most of the notice's bigrams, which few texts do. Their windows
+need to be tried only from one stretch of the notice's bigrams to another.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +46,21 @@ def words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def bigrams(words: str) -> Column:
+def bigrams(words: str, join: Callable[[Column, Column], Column] = partial(F.concat_ws, " ")) -> Column:
     """Distinct pairs of neighbouring words."""
     pairs = F.size(words) - 1
     first, second = F.slice(words, 1, pairs), F.slice(words, 2, pairs)
-    return F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.array_distinct(F.zip_with(first, second, lambda a, b: join(a, b)))
+
 
+def _number(first: Column, second: Column) -> Column:
+    """Two neighbouring words as a number, which compares faster than text."""
+    return F.xxhash64(first, second)
 
-def _with_pairs(docs: DataFrame, notices: tuple[tuple[str | None, str], ...]) -> tuple[list, Column]:
+
+def _with_pairs(
+    docs: DataFrame, notices: tuple[tuple[str | None, str], ...], numbered: bool = False
+) -> tuple[list, Column]:
     """The notices with their bigrams, as rows and as a constant array."""
     named = F.array(
         *(
@@ -61,7 +72,7 @@ def _with_pairs(docs: DataFrame, notices: tuple[tuple[str | None, str], ...]) ->
         docs.sparkSession.range(1)
         .select(F.inline(named))
         .withColumn("words", words(F.col("notice")))
-        .select("licence", "notice", bigrams("words").alias("pairs"))
+        .select("licence", "notice", (bigrams("words", _number) if numbered else bigrams("words")).alias("pairs"))
         .collect()
     )
     constant = F.array(
@@ -131,6 +142,98 @@ def licence_notices(
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _stretches(shared: Column) -> Column:
+    """First and last positions of the stretches in which all are shared."""
+
+    def at(i: Column) -> Column:
+        return F.coalesce(F.get(shared, i), F.lit(False))
+
+    places = F.sequence(F.lit(0), F.size(shared) - 1)
+    begins = F.filter(places, lambda i: at(i) & ~at(i - 1))
+    ends = F.filter(places, lambda i: at(i) & ~at(i + 1))
+    return F.struct(begins.alias("begins"), ends.alias("ends"))
+
+
+def _passages(pairs: Column, notice: Column, least: float) -> Column:
+    """From each stretch on, the window most like the notice, if it is like it enough.
+
+    A window stays as similar, or gets more so, when it takes in more of the pairs
+    that the notice has. So it is enough to try those that begin and end with whole
+    stretches, and each window as similar as ``least`` lies within one of them.
+    """
+    size, ratio = F.size(notice["pairs"]), least / (2 - least)
+    shortest, longest = F.ceil(size * ratio - 1e-9).cast("int"), 3 * size
+
+    def compared(begin: Column, end: Column) -> Column:
+        def passage(window: Column) -> Column:
+            common = F.size(F.array_intersect(window, notice["pairs"]))
+            return F.struct(
+                (-2 * common / (F.size(window) + size)).alias("distance"),
+                (end + 2).alias("end"),
+                begin.alias("start"),
+                common.alias("shared"),
+                notice["notice"].alias("notice"),
+                notice["licence"].alias("licence"),
+            )
+
+        return _let(F.array_distinct(F.slice(pairs, begin + 1, end - begin + 1)), passage)
+
+    def best_from(found: Column) -> Column:
+        def best(begin: Column, i: Column) -> Column:
+            # A first stretch counts at any length; others end within reach.
+            near = F.filter(
+                F.slice(found["ends"], i + 1, longest),
+                lambda end, k: (end - begin + 1 >= shortest) & ((k == 0) | (end - begin < longest)),
+            )
+            return F.array_min(F.transform(near, lambda end: compared(begin, end)))
+
+        return F.filter(F.transform(found["begins"], best), lambda p: p["distance"] <= -least)
+
+    shared = F.transform(pairs, lambda p: F.array_contains(notice["pairs"], p))
+    return _let(_let(shared, _stretches), best_from)
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of passages that overlap, the one that shares most with its notice.
+
+    Passages come by their ends. Those that begin before the first end all share a
+    word, so one of them stays, and every passage left out overlaps one that stays.
+    """
+
+    def rank(passage: Column) -> Column:
+        return F.struct(-passage["shared"], passage["distance"], passage["notice"], passage["start"])
+
+    def opened(passage: Column, first_end: Column) -> Column:
+        return F.array(F.struct(first_end.alias("first_end"), passage.alias("passage")))
+
+    def add(kept: Column, passage: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        before = F.coalesce(F.get(kept, F.size(kept) - 2)["passage"]["end"], F.lit(0))
+        better = (
+            (passage["start"] < last["first_end"])
+            & (passage["start"] >= before)
+            & (rank(passage) < rank(last["passage"]))
+        )
+        return (
+            F.when(
+                (F.size(kept) == 0) | (last["passage"]["end"] <= passage["start"]),
+                F.concat(kept, opened(passage, passage["end"])),
+            )
+            .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), opened(passage, last["first_end"])))
+            .otherwise(kept)
+        )
+
+    by_end = F.array_sort(F.transform(found, lambda p: F.struct(p["end"], p.alias("passage"))))
+    ordered = F.transform(by_end, lambda p: p["passage"])
+    none = F.slice(F.transform(ordered, lambda p: F.get(opened(p, p["end"]), F.lit(0))), 1, 0)
+    return F.transform(F.aggregate(ordered, none, add), lambda k: k["passage"])
+
+
 def licence_passages(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -140,57 +243,22 @@ def licence_passages(
 ) -> DataFrame:
     """One row for each passage that resembles a notice, wherever it begins and ends.
 
-    Columns as for :func:`licence_notices`; ``line`` is where the passage begins.
-    Of overlapping passages the one that shares most with its notice counts.
+    Columns as for :func:`licence_notices`, ``line`` being where the passage begins,
+    and its place in the text's words: ``first_word`` (from 0) and ``n_words``.
+    Of overlapping passages the one that shares most with its notice counts, and
+    every run of words as similar as ``least`` overlaps a passage in the result.
+    Null and empty texts have none; repeated rows are reported each.
     """
-    known, constant = _with_pairs(docs, notices)
+    known, constant = _with_pairs(docs, notices, numbered=True)
     every = F.array(*map(F.lit, sorted({p for n in known for p in n["pairs"]})))
     ratio = least / (2 - least)
 
     def held(notice: Column) -> Column:
         return F.size(F.array_intersect("seen", notice["pairs"])) >= ratio * F.size(notice["pairs"]) - 1e-9
 
-    def windows(notice: Column) -> Column:
-        """Windows from each shared bigram on; long notices need not be tried at every length."""
-        size = F.size(notice["pairs"])
-        shortest, longest = F.ceil(size * ratio - 1e-9).cast("int"), F.floor(size / ratio + 1e-9).cast("int")
-        step = F.greatest(F.lit(1), F.floor(size / 16).cast("int"))
-        lengths = F.array_distinct(F.concat(F.sequence(shortest, longest, step), F.array(size)))
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size("pairs") - 1),
-            lambda i: F.array_contains(notice["pairs"], F.get("pairs", i)),
-        )
-        return F.flatten(F.transform(starts, lambda i: F.transform(lengths, lambda n: compared(notice, i, n))))
-
-    def compared(notice: Column, start: Column, length: Column) -> Column:
-        window = F.slice("pairs", start + 1, length)
-        shared = F.size(F.array_intersect(window, notice["pairs"]))
-        dice = 2 * shared / (F.size(F.array_distinct(window)) + F.size(notice["pairs"]))
-        return F.struct(
-            start.alias("start"),
-            shared.alias("shared"),
-            (-dice).alias("distance"),
-            notice["notice"].alias("notice"),
-            notice["licence"].alias("licence"),
-            (start + length + 1).alias("end"),
-        )
-
-    def rank(passage: Column) -> Column:
-        return F.struct(-passage["shared"], passage["distance"], passage["notice"])
-
-    def add(kept: Column, passage: Column) -> Column:
-        last = F.get(kept, F.size(kept) - 1)
-        return (
-            F.when((F.size(kept) == 0) | (last["end"] <= passage["start"]), F.concat(kept, F.array(passage)))
-            .when(rank(passage) < rank(last), F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(passage)))
-            .otherwise(kept)
-        )
-
-    found = F.filter(F.flatten(F.transform("near", windows)), lambda p: p["distance"] <= -least)
+    found = F.flatten(F.transform("near", lambda notice: _passages(F.col("pairs"), notice, least)))
     size = F.size("words") - 1
-    pairs = F.zip_with(
-        F.slice("words", 1, size), F.slice("words", 2, size), lambda a, b: F.concat_ws(" ", a, b)
-    )
+    pairs = F.zip_with(F.slice("words", 1, size), F.slice("words", 2, size), _number)
     line_of_word = F.flatten(
         F.transform(
             F.split("text", "\n"),
@@ -206,13 +274,15 @@ def licence_passages(
         .where(F.size("seen") > 0)
         .withColumn("near", once(F.filter(constant, held)))
         .where(F.size("near") > 0)
-        .withColumn("found", once(F.array_sort(found)))
+        .withColumn("found", once(found))
         .where(F.size("found") > 0)
         .withColumn("lines", once(line_of_word))
-        .withColumn("best", F.explode(F.aggregate("found", F.slice("found", 1, 0), add)))
+        .withColumn("best", F.explode(_without_overlaps(F.col("found"))))
         .select(
             "doc_id",
             F.get("lines", F.col("best.start")).alias("line"),
+            F.col("best.start").alias("first_word"),
+            (F.col("best.end") - F.col("best.start")).alias("n_words"),
             F.col("best.licence").alias("licence"),
             F.col("best.notice").alias("notice"),
             (-F.col("best.distance")).alias("similarity"),
