@@ -31,6 +31,11 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.floor(micros).cast("long")
 
 
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, its full precision."""
+    return ((_col(ts) - epoch_ntz()).cast("decimal(20,6)") * 1_000_000).cast("long")
+
+
 def ntz_from_seconds(secs: str | Column) -> Column:
     """The ``timestamp_ntz`` that lies ``secs`` whole seconds after 1970-01-01."""
     return F.timestamp_add("SECOND", _col(secs), epoch_ntz())

@@ -10,11 +10,11 @@ import os
 
 import pytest
 
-from sessionkit.plans import behaviour, clickstream, event_jobs, jobs, scores
+from sessionkit.plans import audiences, behaviour, clickstream, event_jobs, jobs, journeys, scores
 from tests.conftest import duck_views
 from tests.helpers import assert_same_rows
 
-MODULES = (clickstream, behaviour, scores, jobs, event_jobs)
+MODULES = (clickstream, behaviour, scores, jobs, event_jobs, journeys, audiences)
 
 # The slowest jobs are checked on one folder only.
 ONE_FOLDER = {"incremental_session_merge", "score_snapshot_upsert"}
