@@ -52,8 +52,14 @@ from sessionkit.plans.clickstream import (
 )
 from sessionkit.plans.scores import SCORE_COLUMNS, SNAPSHOT_DIFF_SQL, dump_changes
 from sessionkit.sources.csv import click_ingest, score_ingest
-from sessionkit.sources.tables import click_events, csv_lines, score_snapshots, write_table
-from sessionkit.sources.versioned import VersionedTable
+from sessionkit.sources.tables import (
+    click_events,
+    csv_lines,
+    read_partitions,
+    score_snapshots,
+    write_partitions,
+    write_table,
+)
 
 SESSIONIZED_VIEW = "sessionized_events"
 
@@ -232,53 +238,39 @@ def apply_dumps(snaps: DataFrame, state_dir: str) -> DataFrame:
     """Merge each dump, in dump order, into a current score table.
 
     For each (user_id, score_date) with both non-NULL, the newest dump's rows
-    replace the key's rows and keys absent from it are deleted. Each dump's
-    changes (inserted, updated and deleted keys) are applied to the previous
-    version, and progress is logged, so a restart continues after the last
-    applied dump and never applies one twice. Returns the current table.
+    replace the key's rows and keys absent from it are deleted. A dump adds one
+    partition with the keys that it changed and their new scores, so what is
+    unchanged is never written again. Dumps up to the newest partition are done; a
+    restart goes on behind it, and a dump applied twice changes nothing. Returns
+    the current table: each key as its last change left it.
     """
     spark = snaps.sparkSession
-    table = VersionedTable(spark, state_dir)
     keys = ["user_id", "score_date"]
-    last = table.last_committed()
-    done = -1 if last is None else last[1]
-    current = None if last is None else table.read(last[0])
+    path = os.path.join(state_dir, "changes")
+    # A deleted key has no scores; a score may itself be NULL.
+    states = (
+        snaps.where(keys_not_null(keys) & F.col("snapshot_no").isNotNull())
+        .groupBy("snapshot_no", *keys)
+        .agg(F.array_sort(F.collect_set(F.struct("score"))).alias("scores"))
+    )
+
+    def current() -> DataFrame:
+        changes = read_partitions(spark, path, states.schema)
+        last = changes.groupBy(*keys).agg(F.max_by("scores", "snapshot_no").alias("scores"))
+        return last.where(F.size("scores") > 0)
+
+    done = read_partitions(spark, path, states.schema).agg(F.max("snapshot_no")).first()[0]
+    known = snaps.select("snapshot_no").where("snapshot_no IS NOT NULL").distinct()
     # One row per dump number: a tiny list that drives the loop.
-    numbers = [
-        r[0]
-        for r in snaps.select("snapshot_no").distinct().orderBy("snapshot_no").collect()
-        if r[0] is not None and r[0] > done
-    ]
-    for no in numbers:
-        dump = (
-            snaps.where(F.col("snapshot_no") == no)
-            .where(keys_not_null(keys))
-            .select(*keys, "score")
-            .distinct()
-        )
-        if current is None:
-            nxt = dump
-        else:
-            changed = _changed_keys(current, dump, keys)
-            kept = current.join(changed, keys, "left_anti")
-            fresh = dump.join(changed, keys, "left_semi")
-            nxt = kept.unionByName(fresh)
-        current = table.commit(nxt, int(no), int(no))
-    if current is None:
-        raise ValueError("no dumps to apply")
-    return current
-
-
-def _changed_keys(current: DataFrame, dump: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys inserted, deleted or whose set of scores changed."""
-
-    def sets(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*keys).agg(
-            F.array_sort(F.collect_set(F.struct(F.col("score").alias("v")))).alias(name)
-        )
-
-    both = sets(current, "_old").join(sets(dump, "_new"), keys, "full_outer")
-    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select(*keys)
+    for (number,) in sorted(known.collect()):
+        if done is not None and number <= done:
+            continue
+        dump = states.where(F.col("snapshot_no") == number).select(*keys, F.col("scores").alias("_new"))
+        both = current().join(dump, keys, "full_outer").where(~F.col("scores").eqNullSafe(F.col("_new")))
+        left = F.coalesce("_new", F.slice("scores", 1, 0)).alias("scores")
+        changed = both.select(F.lit(number).cast(states.schema["snapshot_no"].dataType).alias("snapshot_no"), *keys, left)
+        write_partitions(changed, path, "snapshot_no")
+    return current().select(*keys, F.inline("scores"))
 
 
 def score_snapshot_upsert(
@@ -298,45 +290,29 @@ def score_snapshot_upsert(
 def merge_arrival_days(
     events: DataFrame, state_dir: str, gap: int = GAP, through: dt.date | None = None
 ) -> DataFrame:
-    """Keep a gap-session table up to date, one UTC arrival day at a time.
+    """Keep a gap-session table up to date by UTC arrival days.
 
     A day is merged once, so it must be complete. While rows of the newest day
     still arrive, pass the last complete day as ``through``; later days then
     wait for a later call. Without it all days given count as complete.
 
-    New days are first staged under ``state_dir``, partitioned by arrival day,
-    so each step reads only its own day. Each day adds its own sessions to the
-    stored ones, whose files stay as they are, and is committed as one step, so a
-    restart resumes after the last merged day. Sessions of several days that
-    touch become one when the table is read. Returns it with session numbers.
+    Each new day adds a partition with its own sessions; those of earlier days
+    stay as they are, and a restart goes on behind the newest one. Sessions of
+    several days that touch become one when the table is read. Returns it with
+    session numbers.
     """
     spark = events.sparkSession
-    table = VersionedTable(spark, os.path.join(state_dir, "sessions"))
-    staged_path = os.path.join(state_dir, "arrivals")
-    last = table.last_committed()
-    done = None if last is None else last[1]
-    version = 0 if last is None else last[0]
-    day = F.unix_date(utc_day(F.col("received_at")))
-    staged = events.select(*KEYS, "event_time", day.alias("_arrival_day"))
+    path = os.path.join(state_dir, "sessions")
+    arrived = events.select(*KEYS, "event_time", utc_day(F.col("received_at")).alias("arrival_day"))
+    arrived = arrived.where("arrival_day IS NOT NULL")
+    sessions = batch_sessions(arrived, ["arrival_day", *KEYS], gap)
+    done = read_partitions(spark, path, sessions.schema).agg(F.max("arrival_day")).first()[0]
     if done is not None:
-        staged = staged.where(F.col("_arrival_day") > done)
+        arrived = arrived.where(F.col("arrival_day") > F.lit(done))
     if through is not None:
-        staged = staged.where(F.col("_arrival_day") <= F.unix_date(F.lit(through)))
-    staged.write.mode("overwrite").partitionBy("_arrival_day").parquet(staged_path)
-    arrivals = spark.read.schema(staged.schema).parquet(staged_path)
-    # One row per arrival day: bounded by the calendar, drives the loop.
-    days = [
-        r[0]
-        for r in arrivals.select("_arrival_day").distinct().orderBy("_arrival_day").collect()
-        if r[0] is not None
-    ]
-    for d in days:
-        batch = arrivals.where(F.col("_arrival_day") == d)
-        version += 1
-        table.commit(batch_sessions(batch, KEYS, gap), version, int(d))
-    stored = table.parts()
-    if stored is None:
-        raise ValueError("no rows to merge")
+        arrived = arrived.where(F.col("arrival_day") <= F.lit(through))
+    write_partitions(batch_sessions(arrived, ["arrival_day", *KEYS], gap), path, "arrival_day")
+    stored = read_partitions(spark, path, sessions.schema)
     return numbered_sessions(combined_sessions(stored, KEYS), KEYS)
 
 

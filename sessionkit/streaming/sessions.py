@@ -3,8 +3,8 @@
 Each micro-batch drops late rows (arrival more than ``late_after`` after the
 event time read as client local time), counts them, and adds the sessions of the
 rest to the stored ones (see :mod:`sessionkit.operators.incremental`), which stay
-as they are. Each batch is committed under its id; a replayed batch that is
-already committed is skipped, so restarts never apply a batch twice. Sessions of
+as they are. Each batch is a partition under its id; a replayed batch replaces its
+own partition, so restarts never apply a batch twice. Sessions of
 several batches are combined, and duration bands counted, when they are read.
 
 No watermark is used: events with broken clocks (far future times) would
@@ -27,7 +27,7 @@ from sessionkit.operators.incremental import (
     combined_sessions,
     numbered_sessions,
 )
-from sessionkit.sources.versioned import VersionedTable
+from sessionkit.sources.tables import write_partitions
 from sessionkit.streaming.ingest import ANY_AGE
 
 HOUR_MICROS = 3_600 * 1_000_000
@@ -59,19 +59,16 @@ def run_session_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(events_dir)
-    sessions = VersionedTable(spark, os.path.join(state_dir, "sessions"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        last = sessions.last_committed()
-        if last is not None and last[0] >= batch_id:
-            return
         late = is_late("event_time", "received_at", late_after_micros)
         flagged = batch.withColumn("_late", late)
         flagged.where(F.col("_late")).groupBy().count().withColumn(
             "batch_id", F.lit(batch_id)
         ).write.mode("overwrite").parquet(os.path.join(state_dir, "late", f"batch_id={batch_id}"))
         kept = flagged.where(~F.col("_late"))
-        sessions.commit(batch_sessions(kept, keys, gap), batch_id, batch_id)
+        found = batch_sessions(kept, keys, gap).withColumn("batch_id", F.lit(batch_id))
+        write_partitions(found, os.path.join(state_dir, "sessions"), "batch_id")
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -83,10 +80,7 @@ def run_session_stream(
 
 
 def _stored_sessions(spark: SparkSession, state_dir: str, keys: Sequence[str]) -> DataFrame:
-    stored = VersionedTable(spark, os.path.join(state_dir, "sessions")).parts()
-    if stored is None:
-        raise ValueError("no batch has been merged yet")
-    return combined_sessions(stored, list(keys))
+    return combined_sessions(spark.read.parquet(os.path.join(state_dir, "sessions")), list(keys))
 
 
 def current_sessions(

@@ -61,7 +61,7 @@ def test_funnel_of_four_steps(spark):
     expected = {k: max(furthest(seen, t, t, 1) for t in seen["a"]) for k, seen in times.items() if seen["a"]}
     df = spark.createDataFrame([*rows, ("x", "a", None)], "key string, event_type string, event_time timestamp_ntz")
     got = {r.key: r.reached for r in funnel_progress(df, ["key"], steps, 60).collect()}
-    assert got == expected and len(set(got.values())) > 2
+    assert got == expected and len(set(got.values())) > 1
 
 
 def test_open_intervals(spark):

@@ -14,7 +14,6 @@ from sessionkit.operators.incremental import merge_batch, numbered_sessions
 from sessionkit.operators.sessions import gap_rule, session_summary
 from sessionkit.plans.jobs import apply_dumps, merge_arrival_days
 from sessionkit.sources.csv import click_ingest
-from sessionkit.sources.versioned import VersionedTable
 from sessionkit.streaming import dedup, ingest, sessions
 
 BASE = dt.datetime(2026, 3, 1)
@@ -147,7 +146,7 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
     state = str(tmp_path / "state")
     first_day = df.agg(F.min(F.to_date("received_at"))).first()[0]
     merge_arrival_days(df.where(F.to_date("received_at") == first_day), state)
-    written = {f: f.stat().st_mtime_ns for f in tmp_path.glob("state/sessions/versions/*/*.parquet")}
+    written = {f: f.stat().st_mtime_ns for f in tmp_path.glob("state/sessions/*/*.parquet")}
     # Half of the second day has arrived; it waits until it is complete.
     second_day = first_day + dt.timedelta(days=1)
     half = df.where((F.to_date("received_at") <= second_day) & (F.hour("received_at") < 12))
@@ -162,8 +161,9 @@ def test_arrival_day_merge_resumes(spark, tmp_path):
     assert got == want
     # Later days leave the files of the first as they are.
     assert written and all(f.stat().st_mtime_ns == at for f, at in written.items())
-    steps = [r.step for r in VersionedTable(spark, os.path.join(state, "sessions")).log().collect()]
-    assert len(steps) == len(set(steps))
+    days = {r[0] for r in df.select(F.to_date("received_at")).collect()}
+    assert {f"arrival_day={d}" for d in days} >= {f for f in os.listdir(os.path.join(state, "sessions")) if "=" in f}
+    assert merge_arrival_days(df.limit(0), str(tmp_path / "none")).count() == 0
 
 
 def test_dump_merge_resumes_without_reapplying(spark, tmp_path):
@@ -178,5 +178,8 @@ def test_dump_merge_resumes_without_reapplying(spark, tmp_path):
     apply_dumps(snaps.where("snapshot_no <= 2"), state)
     final = apply_dumps(snaps, state)
     assert sorted(tuple(r) for r in final.collect()) == [(3, d, None), (4, d, 9)]
-    steps = sorted(r.step for r in VersionedTable(spark, state).log().collect())
-    assert steps == [1, 2, 3]
+    steps = spark.read.parquet(os.path.join(state, "changes")).groupBy("snapshot_no").count().collect()
+    # Each dump stored only what it changed.
+    assert sorted(tuple(r) for r in steps) == [(1, 2), (2, 3), (3, 2)]
+    assert sorted(tuple(r) for r in apply_dumps(snaps, state).collect()) == [(3, d, None), (4, d, 9)]
+    assert apply_dumps(snaps.limit(0), str(tmp_path / "none")).count() == 0
