@@ -249,20 +249,27 @@ def minimum_cut(preference: list[float], edges: list[tuple[int, int, float]]) ->
 
 
 def _push_flow(excess: list[float], links: list[dict[int, float]]) -> None:
-    """Augment along shortest paths from nodes above 0 to nodes below 0 until none is left."""
+    """Augment along shortest paths from nodes above 0 to nodes below 0 until none is left.
+
+    What a search reaches without finding a node below 0 has no way out, and no later
+    path leads through it. So such nodes are never searched again.
+    """
+    closed = [False] * len(excess)
     for source in range(len(excess)):
-        while excess[source] > 1e-9 and links[source]:
+        while excess[source] > 1e-9 and links[source] and not closed[source]:
             before, queue, sink = {source: source}, deque([source]), None
             while queue and sink is None:
                 node = queue.popleft()
                 for other, capacity in links[node].items():
-                    if capacity > 1e-9 and other not in before:
+                    if capacity > 1e-9 and other not in before and not closed[other]:
                         before[other] = node
                         queue.append(other)
                         if excess[other] < -1e-9:
                             sink = other
                             break
             if sink is None:
+                for node in before:
+                    closed[node] = True
                 break
             path, node = [], sink
             while node != source:

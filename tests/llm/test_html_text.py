@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -82,3 +83,17 @@ def test_minimum_cut_is_least():
 
         least = min(map(cost, product([False, True], repeat=n)))
         assert cost(minimum_cut(preference, edges)) == pytest.approx(least)
+
+
+def test_many_short_items_take_time_in_proportion():
+    items = "".join(f"<li>item {i}</li>" for i in range(20_000))
+    start = time.process_time()
+    text = main_text(f"<html><body><ul>{items}</ul><article><p>{'Some longer words here. ' * 9}</p></article></body></html>")
+    assert "Some longer words" in text
+    assert time.process_time() - start < 3
+
+
+def test_repeated_pages_and_an_empty_table(spark):
+    pages = spark.createDataFrame([("<main><p>One text of several words</p></main>",)] * 3, "html string")
+    assert {r[0] for r in pages.select(extracted_text(F.col("html"))).collect()} == {"One text of several words"}
+    assert pages.limit(0).select(extracted_text(F.col("html"))).collect() == []
