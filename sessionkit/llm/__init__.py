@@ -3,6 +3,6 @@
 Each module holds one operation on a DataFrame of documents, pages, turns or
 vectors: token counts per section, near-duplicate groups, licence notices,
 exact nearest vectors, main text of web pages, toxicity scores, packing into
-fixed-length sequences, chat formatting, benchmark decontamination and secret
-search. ``queries`` applies them to the tables of a data folder.
+fixed-length sequences, chat formatting, benchmark decontamination, secret
+search, hard negatives, shared beginnings of conversations and quality scores. ``queries`` applies them to the tables of a data folder.
 """
