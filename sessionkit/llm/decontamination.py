@@ -1,31 +1,29 @@
 """Passages of evaluation items inside training documents.
 
-Both sides are winnowed: of every six consecutive five-word hashes the smallest
-is kept. Two texts that share ten words in a row share such a hash, so a
-document without a common hash has no hit. Around a common hash the ten-word
-windows are compared word by word.
+Items and documents are cut into windows of ten words. Of each window the
+smallest hash of five words in a row is kept; neighbouring windows mostly share
+it. A document and an item with an equal window also share that hash, so a join
+of the distinct hashes finds every text worth a closer look. Only the windows of
+those texts that stand around a shared hash are joined with the items' windows,
+word by word, and the hits that overlap are put together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh3_64_intdigest
 
-from sessionkit.llm.storage import stored, utf8
+from sessionkit.llm.storage import batches, stored, utf8
 from sessionkit.llm.words import word_runs
 
 WINDOW = 10
 GRAM = 5
-GRAMS_PER_WINDOW = WINDOW - GRAM + 1
-#: Item texts that one pass over the documents compares, in bytes.
-PASS_BYTES = 2_000_000
 
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 _NORMAL = bytes(
@@ -33,99 +31,47 @@ _NORMAL = bytes(
 ) + bytes(range(0x80, 0x100))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-HITS = T.StructType(
-    [
-        T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))),
-        T.StructField("items", T.ArrayType(T.StringType())),
-    ]
-)
-_ARROW_HITS = pa.struct(
-    [
-        ("n_words", pa.int64()),
-        ("spans", pa.list_(pa.list_(pa.int64()))),
-        ("items", pa.list_(pa.string())),
-    ]
-)
+SPANS = T.ArrayType(T.ArrayType(T.LongType()))
+_ARROW_SPANS = pa.list_(pa.list_(pa.int64()))
+
+
+def _runs(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of a text in runs that overlap by all but one word of a window.
+
+    Each run comes with the position of its first word.
+    """
+    count, last = 0, []
+    for run in word_runs(text.translate(_NORMAL)):
+        words = last + run
+        yield count - len(last), words
+        count += len(run)
+        last = words[-WINDOW + 1 :]
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    """A hash of each word, the same only within one process."""
-    return np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
 
+def window_prints(hashes: np.ndarray, length: int) -> np.ndarray:
+    """For each window of ``length`` words, its smallest hash of five words in a row.
 
-def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and values of the five-word hashes that are smallest in a window."""
-    count = len(hashes) - GRAM + 1
-    grams = np.zeros(max(count, 0), np.uint64)
-    for i in range(GRAM if count > 0 else 0):
-        grams = (grams ^ (grams >> np.uint64(29))) * _FACTOR + hashes[i : i + count]
-    windows = count - GRAMS_PER_WINDOW + 1
+    Windows of fewer than five words have one hash, of all their words.
+    """
+    size = min(GRAM, length)
+    windows = len(hashes) - length + 1
     if windows < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    parts = [grams[i : i + windows] for i in range(GRAMS_PER_WINDOW)]
-    least = np.minimum.reduce(parts)
-    kept = np.zeros(count, bool)
-    for i, part in enumerate(parts):
-        kept[i : i + windows] |= part == least
-    at = np.flatnonzero(kept)
-    return at, grams[at]
-
-
-class Items:
-    """Evaluation items by their fingerprints and by their windows."""
-
-    def __init__(self, items: Iterable[tuple[str, bytes]]):
-        self._windows: dict[bytes, set[str]] = {}
-        self._short: dict[int, set[int]] = {}
-        found = [np.zeros(0, np.uint64)]
-        for item, text in items:
-            words = text.translate(_NORMAL).split()
-            length = min(WINDOW, len(words))
-            for i in range(len(words) - length + 1 if words else 0):
-                self._windows.setdefault(b" ".join(words[i : i + length]), set()).add(item)
-            if 0 < length < WINDOW:
-                self._short.setdefault(length, set()).add(hash(words[0]))
-            found.append(winnow(_hashes(words))[1])
-        found.append(np.array([-1]).view(np.uint64))  # the largest, so each search ends inside
-        self._prints = np.unique(np.concatenate(found))
-        # One look-up by the low bits rules out most hashes before the search.
-        self._mask = np.uint64((1 << max(16, len(self._prints).bit_length() + 8)) - 1)
-        self._low_bits = np.zeros(int(self._mask) + 1, bool)
-        self._low_bits[self._prints & self._mask] = True
-
-    def _windows_to_compare(self, words: list[bytes]) -> set[tuple[int, int]]:
-        """Start and length of each window that may occur in an item."""
-        hashes = _hashes(words)
-        at, grams = winnow(hashes)
-        near = np.flatnonzero(self._low_bits[grams & self._mask])
-        place = np.searchsorted(self._prints, grams[near])
-        at = at[near[self._prints[place] == grams[near]]] if len(near) else at[near]
-        last = len(words) - WINDOW
-        starts = {
-            (i, WINDOW)
-            for gram in at.tolist()
-            for i in range(max(0, gram - GRAMS_PER_WINDOW + 1), min(gram, last) + 1)
-        }
-        for length, first in self._short.items():
-            begins = np.flatnonzero(np.isin(hashes.view(np.int64), list(first)))
-            starts |= {(i, length) for i in begins.tolist() if i + length <= len(words)}
-        return starts
-
-    def hits(self, text: bytes) -> tuple[int, list[tuple[int, int]], set[str]]:
-        """Words of the text, word spans that occur in items, and those items."""
-        count, spans, found, last = 0, set(), set(), []
-        for run in word_runs(text.translate(_NORMAL)):
-            words = last + run
-            first = count - len(last)
-            for start, length in self._windows_to_compare(words):
-                items = self._windows.get(b" ".join(words[start : start + length]))
-                if items:
-                    found |= items
-                    spans.add((first + start, first + start + length))
-            count += len(run)
-            last = words[-WINDOW + 1 :]
-        return count, union(spans), found
+        return np.zeros(0, np.int64)
+    grams = np.zeros(len(hashes) - size + 1, np.uint64)
+    for i in range(size):
+        grams = (grams ^ (grams >> np.uint64(29))) * _FACTOR + hashes[i : i + len(grams)]
+    least = np.minimum.reduce([grams[i : i + windows] for i in range(length - size + 1)])
+    return least.view(np.int64)
+
+
+def word_count(text: bytes) -> int:
+    """Number of words of a text."""
+    inside = np.frombuffer(text.translate(_NORMAL), np.uint8) != 0x20
+    return int(np.count_nonzero(inside[1:] & ~inside[:-1])) + int(inside[:1].sum())
 
 
 def union(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -139,28 +85,128 @@ def union(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-@lru_cache(maxsize=1)
-def _items(shared: Broadcast) -> Items:
-    """Built once in each Python worker."""
-    return Items(shared.value)
+def item_windows(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:
+    """``item``, ``length``, ``print`` and ``window`` (its words) of each window of the items."""
+    schema = pa.schema(
+        [("item", pa.string()), ("length", pa.int32()), ("print", pa.int64()), ("window", pa.binary())]
+    )
+
+    def cut(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for batch in texts:
+                for item, text in zip(batch["item"].to_pylist(), utf8(batch["text"]), strict=True):
+                    length = min(WINDOW, word_count(text))
+                    for _, words in _runs(text):
+                        prints = window_prints(_hashes(words), length) if length else []
+                        for i, value in enumerate(prints):
+                            yield item, length, value, b" ".join(words[i : i + length])
+
+        return batches(rows(), schema)
+
+    items = benchmark.select(
+        F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("string").alias("text")
+    )
+    return items.dropna().mapInArrow(cut, "item string, length int, print long, window binary")
 
 
-def _compared(docs: DataFrame, text: str, into: str, shared: Broadcast, again: bool) -> DataFrame:
-    """``docs`` with the hits of one part of the items added to those in ``into``."""
+def _text_prints(lengths: list[int]) -> Callable[[Column], Column]:
+    """The distinct hashes that the windows of a text keep."""
 
-    def compare(texts: pa.Array, *before: pa.Array) -> pa.Array:
-        items, out = _items(shared), []
+    def find(texts: pa.Array) -> pa.Array:
+        found, ends = [np.zeros(0, np.int64)], [0]
         for at in range(0, len(texts), 500):
-            for value in utf8(texts.slice(at, 500)):
-                count, spans, found = items.hits(value)
-                out.append({"n_words": count, "spans": spans, "items": sorted(found)})
-        for row, old in zip(out, before[0].to_pylist() if before else [], strict=False):
-            row["spans"] = union([*row["spans"], *map(tuple, old["spans"])])
-            row["items"] = sorted({*row["items"], *old["items"]})
-        return pa.array(out, _ARROW_HITS)
+            for text in utf8(texts.slice(at, 500)):
+                own = [found[0]]
+                for _, words in _runs(text):
+                    hashes = _hashes(words)
+                    own += [np.unique(window_prints(hashes, n)) for n in lengths]
+                found.append(np.unique(np.concatenate(own)) if len(own) > 2 else own[-1])
+                ends.append(ends[-1] + len(found[-1]))
+        return pa.LargeListArray.from_arrays(ends, np.concatenate(found)).cast(pa.list_(pa.int64()))
+
+    return F.arrow_udf(find, T.ArrayType(T.LongType()))
+
+
+def _windows_with(lengths: list[int]) -> Callable[..., Column]:
+    """The different windows of a text that keep one of some hashes, and where they stand."""
+    kind = pa.list_(pa.struct([("window", pa.binary()), ("spans", _ARROW_SPANS)]))
+
+    def find(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        out = []
+        for text, prints in zip(texts, shared, strict=True):
+            wanted = prints.values.to_numpy()
+            found: dict[bytes, list[tuple[int, int]]] = {}
+            for first, words in _runs((text.as_py() or "").encode()):
+                hashes = _hashes(words)
+                for n in lengths:
+                    for i in np.flatnonzero(np.isin(window_prints(hashes, n), wanted)).tolist():
+                        spans = found.setdefault(b" ".join(words[i : i + n]), [])
+                        if spans and first + i <= spans[-1][1]:
+                            spans[-1] = (spans[-1][0], max(spans[-1][1], first + i + n))
+                        else:
+                            spans.append((first + i, first + i + n))
+            out.append([{"window": w, "spans": s} for w, s in found.items()])
+        return pa.array(out, kind)
+
+    return F.arrow_udf(find, T.ArrayType(T.StructType().add("window", "binary").add("spans", SPANS)))
+
+
+@F.arrow_udf(SPANS)
+def _united(groups: pa.Array) -> pa.Array:
+    """All spans of several lists in one."""
+    return pa.array(
+        [union(tuple(s) for spans in row for s in spans) for row in groups.to_pylist()], _ARROW_SPANS
+    )
+
 
-    find = F.arrow_udf(compare, HITS).asNondeterministic()
-    return docs.withColumn(into, find(F.col(text).cast("string"), *([into] if again else [])))
+@F.arrow_udf(T.LongType())
+def _words(texts: pa.Array) -> pa.Array:
+    counts = []
+    for at in range(0, len(texts), 500):
+        counts += map(word_count, utf8(texts.slice(at, 500)))
+    return pa.array(counts, pa.int64())
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str
+) -> DataFrame:
+    """``digest`` of each different text with a hit, its ``spans`` and its ``items``.
+
+    The texts are read twice: for their hashes, and for the windows around the
+    shared ones. Copies of a text count once from the first join on.
+    """
+    windows = stored(item_windows(benchmark, item_id, item_text), "item-windows")
+    lengths = sorted(r["length"] for r in windows.select("length").distinct().collect())  # ten at most
+    texts = docs.select(F.col(text).cast("string").alias("text")).where("text <> ''")
+
+    # Equal short ids of different texts only add windows to compare.
+    prints = texts.select(
+        F.xxhash64("text").alias("text_id"), F.explode(_text_prints(lengths)("text")).alias("print")
+    )
+    shared = prints.join(windows.select("print").distinct(), "print", "left_semi")
+    near = stored(shared.groupBy("text_id").agg(F.collect_set("print").alias("prints")), "shared-hashes")
+
+    compared = texts.withColumn("text_id", F.xxhash64("text")).join(near, "text_id")
+    found = compared.select(
+        _digest(F.col("text")).alias("digest"),
+        F.explode(_windows_with(lengths)("text", "prints")).alias("found"),
+    ).select("digest", "found.*")
+    known = windows.groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    hits = found.join(known, "window").groupBy("digest").agg(
+        F.collect_set("spans").alias("spans"), F.collect_set("items").alias("items")
+    )
+    return stored(
+        hits.select(
+            "digest",
+            _united("spans").alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"),
+        ),
+        "benchmark-passages",
+    )
 
 
 def with_benchmark_hits(
@@ -170,7 +216,6 @@ def with_benchmark_hits(
     item_id: str = "item_id",
     item_text: str = "text",
     into: str = "hits",
-    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """``docs`` with a column ``into`` that says which words occur in items.
 
@@ -179,24 +224,37 @@ def with_benchmark_hits(
     the ids (as strings, sorted) of the items with such windows. An item of
     fewer than ten words counts as one window; one without words, or without an
     id, is left out. A null or empty text has no words. Rows and other columns
-    stay as they are.
-
-    Items are compared in parts of about ``pass_bytes``, one pass over the
-    documents for each, so a task holds no more than one part.
+    stay as they are; a column that is named ``into`` already is replaced.
     """
-    items = benchmark.select(
-        F.col(item_id).cast("string").alias("item"),
-        F.encode(F.col(item_text).cast("string"), "UTF-8").alias("text"),
-    ).dropna()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = 1 + size // pass_bytes
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        rows = [(r["item"], bytes(r["text"])) for r in chosen.distinct().collect()]
-        docs = _compared(docs, text, into, docs.sparkSession.sparkContext.broadcast(rows), part > 0)
-        if part + 1 < parts:
-            docs = stored(docs, "decontamination")
-    return docs
+    hits = benchmark_passages(docs, benchmark, text, item_id, item_text)
+    words = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    rows = docs.select(
+        F.struct(*[c for c in docs.columns if c != into]).alias("row"),
+        _digest(words).alias("digest"),
+        _words(words).alias("n_words"),
+    )
+    none = F.array()
+    return rows.join(hits, "digest", "left").select(
+        "row.*",
+        F.struct(
+            "n_words",
+            F.coalesce("spans", none.cast(SPANS)).alias("spans"),
+            F.coalesce("items", none.cast("array<string>")).alias("items"),
+        ).alias(into),
+    )
+
+
+def without_benchmark_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`with_benchmark_hits` finds no item in, unchanged."""
+    hits = benchmark_passages(docs, benchmark, text, item_id, item_text).select("digest")
+    same = _digest(docs[text].cast("string")) == hits["digest"]
+    return docs.join(hits, same, "left_anti")
 
 
 def covered_words(spans: str) -> F.Column:
