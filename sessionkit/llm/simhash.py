@@ -157,14 +157,15 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     Rows without an id come after all others. Rows that share an id but not a
     text are told apart by a hash of the text; of repeated rows one stays.
     """
-    row = F.struct(F.col(doc_id).isNull().alias("unnamed"), doc_id, F.xxhash64(text).alias("text"))
-    marked = docs.withColumn("_row", row)
-    groups = near_duplicate_groups(marked, "_row", text)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    copies = Window.partitionBy("_row").orderBy(F.lit(0))
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), doc_id, F.xxhash64(text).alias("text"))
+    # Packed, so that no column of the documents can clash with the added ones.
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(text).alias("text")), "key", "text")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    copies = Window.partitionBy("key").orderBy(F.lit(0))
     return (
-        marked.join(kept, "_row", "left_semi")
-        .withColumn("_copy", F.row_number().over(copies))
-        .where("_copy = 1")
-        .drop("_row", "_copy")
+        rows.join(kept, "key", "left_semi")
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1")
+        .select("row.*")
     )
