@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionkit.llm.decontamination import with_benchmark_hits
+from sessionkit.llm.decontamination import without_benchmark_passages
 from sessionkit.llm.packing import pack_documents
 from sessionkit.llm.queries import table, toxicity_model
 from sessionkit.llm.secrets import without_secrets
@@ -24,7 +24,7 @@ from sessionkit.llm.toxicity import toxicity_score
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier holds for harmless."""
     score = toxicity_score(F.col("text"), toxicity_model(docs, spark, sf_dir))
-    return docs.withColumn("_score", score).where("_score < 0.5").drop("_score")
+    return docs.where(score < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,13 +34,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten words in a row with a benchmark item."""
-    hits = with_benchmark_hits(docs, table(spark, sf_dir, "benchmark"), into="_hits")
-    return hits.where(F.size("_hits.items") == 0).drop("_hits")
+    return without_benchmark_passages(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials in their texts replaced by a mark."""
+    """All documents, with credentials in their texts replaced by a mark.
+
+    Where the table states lengths, they follow the new texts.
+    """
     masked = docs.withColumn("text", without_secrets(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
