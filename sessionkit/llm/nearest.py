@@ -3,8 +3,8 @@
 Each component is a list of the candidates sorted by value. A query reads all
 lists from its favourable end. What it has read of a candidate gives a lower
 bound of the score, and the values where the lists stand give an upper bound.
-Candidates whose upper bound falls below the k-th best lower bound are out;
-when the lists have nothing more to rule out, the others' scores are resolved.
+Candidates whose upper bound falls below the k-th best lower bound are out.
+Reading stops when few are left, whose scores are then resolved.
 """
 
 from __future__ import annotations
@@ -17,59 +17,75 @@ from pyspark.sql import types as T
 
 #: Candidates and queries that meet in one task.
 CANDIDATES_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 4_096
-#: Queries whose bounds are held at once.
-_QUERIES_AT_ONCE = 128
-#: Shares of each list read before the bounds are compared.
-_DEPTHS = (0.5, 0.8)
+QUERIES_PER_BLOCK = 1_024
+#: Portions in which a list is read.
+PORTIONS = 16
+#: Reading stops when at most this share of the candidates can still qualify.
+_LEFT_TO_RESOLVE = 1 / 16
 
 
 class SortedLists:
-    """The candidates of a block with each component's values in order."""
+    """The candidates of a block in one list for each component, sorted by its values.
+
+    Lists can be read from the smallest value (direction 0) or from the largest (1).
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        ascending = np.sort(self.vectors, axis=0)
-        self._least, self._most = ascending[0], ascending[-1]
-        self._rounds = []
-        for depth in _DEPTHS:
-            read = int(len(ids) * depth)
-            # Values at which the lists stand, from above and from below.
-            self._rounds.append((ascending[-read - 1], ascending[read]))
-
-    def bounds(self, up: np.ndarray, down: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of all scores after reading to a depth.
-
-        ``up`` and ``down`` are the queries' components above and below 0. An
-        unread value lies between the list's far end and where the list stands.
-        """
-        high, low = self._rounds[level]
-        x = self.vectors
-        upper = up @ np.maximum(x, high).T + down @ np.minimum(x, low).T
-        lower = (
-            up @ np.where(x >= high, x, self._least).T + down @ np.where(x <= low, x, self._most).T
+        self.ids, self._vectors = ids[order], vectors[order]
+        count, width = vectors.shape
+        size = -(-count // PORTIONS)
+        ascending = np.argsort(self._vectors, axis=0, kind="stable")
+        rows = np.stack([ascending, ascending[::-1]])
+        values = np.stack([np.take_along_axis(self._vectors, r, 0) for r in rows])
+        # The portion of each list in which a candidate stands.
+        self._portion = np.empty((2, count, width), np.uint8)
+        np.put_along_axis(self._portion, rows, (np.arange(count) // size)[None, :, None], 1)
+        # The last portion is filled up with a row that does not exist.
+        fill = ((0, 0), (0, size * PORTIONS - count), (0, 0))
+        shape = (2, PORTIONS, size, width)
+        rows = np.pad(rows, fill, constant_values=count).reshape(shape)
+        values = np.pad(values, fill, mode="edge").reshape(shape)
+        self._rows, self._values = (
+            np.ascontiguousarray(x.transpose(0, 3, 1, 2)) for x in (rows, values)
         )
-        return lower, upper
-
-    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        """``(query, candidate, score)`` arrays with at least the ``k`` best of each query."""
-        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-        own = query_ids[:, None] == self.ids[None, :]
-        left = ~own
-        for level in range(len(_DEPTHS)):
-            lower, upper = self.bounds(up, down, level)
-            lower[own] = -np.inf
-            if lower.shape[1] > k:
-                enough = np.partition(lower, -k, axis=1)[:, -k]
-                left &= upper >= enough[:, None]
-        query, candidate = np.nonzero(left)
-        scores = np.einsum("ij,ij->i", queries[query], self.vectors[candidate])
-        order = np.lexsort((candidate, -scores, query))
-        query, candidate, scores = query[order], candidate[order], scores[order]
-        begins = np.searchsorted(query, np.arange(len(queries)))
-        top = np.arange(len(query)) - begins[query] < k
-        return query_ids[query[top]], self.ids[candidate[top]], scores[top]
+
+    def qualifying(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Candidates that can be among the ``k`` best, and the portions read of each list.
+
+        Each step reads on in the lists that can still change scores the most.
+        """
+        count, width = self._vectors.shape
+        way, every = (query > 0).astype(int), np.arange(width)
+        portion = np.where(query > 0, self._portion[1], self._portion[0])
+        worst = query * self._values[way, every, -1, -1]
+        # What an unread value can add to the worst one.
+        open_to = query * self._values[way, every, 0, 0] - worst
+        read = np.zeros(width, np.uint8)
+        lower = np.full(count + 1, worst.sum())
+        left = np.flatnonzero(self.ids != query_id)
+        compared_at = np.inf
+        while len(left) > max(k, count * _LEFT_TO_RESOLVE) and open_to.any():
+            lists = np.flatnonzero(open_to >= open_to.mean())
+            at = way[lists], lists, read[lists]
+            added = query[lists, None] * self._values[at] - worst[lists, None]
+            lower += np.bincount(self._rows[at].ravel(), added.ravel(), count + 1)
+            read[lists] += 1
+            open_to[lists] = np.where(read[lists] < PORTIONS, added[:, -1], 0)
+            enough = np.partition(lower[left], -k)[-k]
+            most = open_to.sum()
+            # Before a row that no list has shown is out, few others can be.
+            if worst.sum() + most <= enough and most <= 0.9 * compared_at:
+                upper = lower[left] + (portion[left] >= read).astype(float) @ open_to
+                left, compared_at = left[upper >= enough], most
+        return left, read
+
+    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best candidates, ties by id."""
+        left, _ = self.qualifying(query_id, query, k)
+        scores = self._vectors[left] @ query
+        top = np.lexsort((left, -scores))[:k]
+        return self.ids[left[top]], scores[top]
 
 
 def nearest_vectors(
@@ -85,7 +101,7 @@ def nearest_vectors(
     Components become ``floor(scale * x)``; the score is the inner product of
     these numbers. Columns: ``query_id``, ``rank`` (from 1), ``vec_id``,
     ``score``; ties go to the smaller id, and a query is never its own result.
-    Rows whose id or vector is null, or whose vector holds a null or a
+    Rows whose id or vector is null, or whose vector is empty or holds a null or a
     non-finite component, take no part. Of several rows with one id, that with
     the smallest vector counts. All vectors must have the same length.
 
@@ -114,10 +130,9 @@ def nearest_vectors(
         found = [np.zeros((3, 0), np.int64)]
         if block.num_rows and wanted.num_rows:
             lists = SortedLists(*_arrays(block))
-            ids, numbers = _arrays(wanted)
-            for at in range(0, len(ids), _QUERIES_AT_ONCE):
-                some = slice(at, at + _QUERIES_AT_ONCE)
-                found.append(np.array(lists.best(ids[some], numbers[some], k), np.int64))
+            for query_id, query in zip(*_arrays(wanted), strict=True):
+                ids, scores = lists.best(query_id, query, k)
+                found.append(np.array([np.full(len(ids), query_id), ids, scores], np.int64))
         return pa.table(list(np.concatenate(found, axis=1)), names=schema.names)
 
     return (
@@ -137,7 +152,7 @@ def _whole_numbers(rows: DataFrame, vec_id: str, embedding: str, scale: int) ->
         embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     )
     return (
-        rows.where(F.col(vec_id).isNotNull() & F.col(embedding).isNotNull() & usable)
+        rows.where(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & usable)
         .select(F.col(vec_id).cast("long").alias("id"), numbers.alias("numbers"))
         .groupBy("id")
         .agg(F.min("numbers").alias("numbers"))

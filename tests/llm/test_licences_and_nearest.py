@@ -6,6 +6,8 @@ import math
 import random
 import re
 
+import numpy as np
+
 from sessionkit.llm import nearest
 from sessionkit.llm.licence_texts import TEXTS
 from sessionkit.llm.licences import NOTICES, licence_notices, licence_passages
@@ -66,7 +68,7 @@ def test_passages_within_lines_and_across_them(spark):
 def plain_nearest(rows, queries, k):
     whole = {}
     for i, v in rows:
-        if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v):
+        if i is not None and v and all(x is not None and math.isfinite(x) for x in v):
             v = [math.floor(256 * x) for x in v]
             whole[i] = min(whole.get(i, v), v)
     out = []
@@ -81,7 +83,7 @@ def test_nearest_equals_comparing_all(spark, monkeypatch):
     rows = [(i, [rng.gauss(0, 0.2) for _ in range(6)]) for i in range(300)]
     rows += [(400 + i, [0.5] * 6) for i in range(20)]
     rows += [(500, None), (501, [0.1, None, 0.0, 0.0, 0.0, 0.0]), (502, [math.inf] * 6), (503, [math.nan] * 6)]
-    rows += [(None, [0.9] * 6), (3, [0.1] * 6), rows[5]]
+    rows += [(None, [0.9] * 6), (510, []), (3, [0.1] * 6), rows[5]]
     frame = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, rank int")
     for size in (16_384, 40):
         monkeypatch.setattr(nearest, "CANDIDATES_PER_BLOCK", size)
@@ -92,3 +94,15 @@ def test_nearest_equals_comparing_all(spark, monkeypatch):
     few = frame.where("vec_id < 3")
     assert nearest_vectors(few, few).count() == 6
     assert nearest_vectors(few.limit(0), few).count() == 0
+
+
+def test_reading_stops_before_the_end_of_the_lists():
+    rng = np.random.default_rng(8)
+    vectors = np.floor(rng.normal(0, 40, (5_000, 24)))
+    lists = nearest.SortedLists(np.arange(5_000), vectors)
+    for i in range(0, 5_000, 250):
+        left, read = lists.qualifying(i, vectors[i], 5)
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        assert set(np.argsort(-scores, kind="stable")[:5]) <= set(left)
+        assert read.mean() < 0.9 * nearest.PORTIONS and read.min() < nearest.PORTIONS / 2
