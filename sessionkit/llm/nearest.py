@@ -1,8 +1,8 @@
-"""Exact nearest vectors by inner product, reading sorted lists from the top.
+"""Exact nearest vectors by inner product, reading sorted lists step by step.
 
-Each component is a list of the candidates sorted by value. A query reads all
-lists from its favourable end. What it has read of a candidate gives a lower
-bound of the score, and the values where the lists stand give an upper bound.
+Each component is a list of the candidates sorted by value. A query reads the
+lists from both ends. What it has read of a candidate, and the values where the
+other lists stand, give a lower and an upper bound of the score.
 Candidates whose upper bound falls below the k-th best lower bound are out.
 Reading stops when few are left, whose scores are then resolved.
 """
@@ -18,66 +18,65 @@ from pyspark.sql import types as T
 #: Candidates and queries that meet in one task.
 CANDIDATES_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 1_024
-#: Portions in which a list is read.
-PORTIONS = 16
+#: Steps in which a list is read, from both ends to its middle.
+STEPS = 16
 #: Reading stops when at most this share of the candidates can still qualify.
 _LEFT_TO_RESOLVE = 1 / 16
 
 
 class SortedLists:
-    """The candidates of a block in one list for each component, sorted by its values.
-
-    Lists can be read from the smallest value (direction 0) or from the largest (1).
-    """
+    """The candidates of a block in one list for each component, sorted by its values."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self._vectors = ids[order], vectors[order]
         count, width = vectors.shape
-        size = -(-count // PORTIONS)
+        size = -(-count // (2 * STEPS))
         ascending = np.argsort(self._vectors, axis=0, kind="stable")
-        rows = np.stack([ascending, ascending[::-1]])
-        values = np.stack([np.take_along_axis(self._vectors, r, 0) for r in rows])
-        # The portion of each list in which a candidate stands.
-        self._portion = np.empty((2, count, width), np.uint8)
-        np.put_along_axis(self._portion, rows, (np.arange(count) // size)[None, :, None], 1)
-        # The last portion is filled up with a row that does not exist.
-        fill = ((0, 0), (0, size * PORTIONS - count), (0, 0))
-        shape = (2, PORTIONS, size, width)
-        rows = np.pad(rows, fill, constant_values=count).reshape(shape)
-        values = np.pad(values, fill, mode="edge").reshape(shape)
+        values = np.take_along_axis(self._vectors, ascending, 0)
+        place = np.arange(count)
+        step = np.minimum(place, place[::-1]) // size
+        # The step in which each list shows a candidate.
+        self._shown = np.empty((count, width), np.uint8)
+        np.put_along_axis(self._shown, ascending, step[:, None], 0)
+        # Unread values lie between the last ones read from below and from above.
+        last = np.minimum(np.maximum(np.arange(STEPS + 1) * size - 1, 0), count - 1)
+        self._ends = values[last], values[count - 1 - last]
+        # What each step reads; the last is filled up with a row that does not exist.
+        as_read = np.argsort(step, kind="stable")
+        fill = ((0, 2 * size * STEPS - count), (0, 0))
         self._rows, self._values = (
-            np.ascontiguousarray(x.transpose(0, 3, 1, 2)) for x in (rows, values)
+            np.ascontiguousarray(np.pad(x[as_read], fill, constant_values=c).T).reshape(width, STEPS, -1)
+            for x, c in ((ascending, count), (values, 0))
         )
 
     def qualifying(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Candidates that can be among the ``k`` best, and the portions read of each list.
+        """Candidates that can be among the ``k`` best, and the steps read of each list.
 
-        Each step reads on in the lists that can still change scores the most.
+        Reading goes on in the lists that can still change scores the most.
         """
         count, width = self._vectors.shape
-        way, every = (query > 0).astype(int), np.arange(width)
-        portion = np.where(query > 0, self._portion[1], self._portion[0])
-        worst = query * self._values[way, every, -1, -1]
-        # What an unread value can add to the worst one.
-        open_to = query * self._values[way, every, 0, 0] - worst
-        read = np.zeros(width, np.uint8)
-        lower = np.full(count + 1, worst.sum())
+        every, read = np.arange(width), np.zeros(width, np.uint8)
+        known = np.zeros(count + 1)
         left = np.flatnonzero(self.ids != query_id)
         compared_at = np.inf
-        while len(left) > max(k, count * _LEFT_TO_RESOLVE) and open_to.any():
+        while len(left) > max(k, count * _LEFT_TO_RESOLVE) and read.min() < STEPS:
+            ends = query * self._ends[0][read, every], query * self._ends[1][read, every]
+            worst = np.minimum(*ends)
+            open_to = np.where(read < STEPS, np.maximum(*ends) - worst, -1)
+            most = open_to.sum()
+            # Before the known parts differ by as much as the rest can add, few can be out.
+            if most <= min(0.7 * compared_at, np.ptp(known)):
+                unread = (self._shown[left] >= read).astype(float)
+                lower, more = (unread @ np.stack([worst, open_to], axis=1)).T
+                lower += known[left]
+                left = left[lower + more >= np.partition(lower, -k)[-k]]
+                compared_at = most
             lists = np.flatnonzero(open_to >= open_to.mean())
-            at = way[lists], lists, read[lists]
-            added = query[lists, None] * self._values[at] - worst[lists, None]
-            lower += np.bincount(self._rows[at].ravel(), added.ravel(), count + 1)
+            at = lists, read[lists]
+            added = query[lists, None] * self._values[at]
+            known += np.bincount(self._rows[at].ravel(), added.ravel(), count + 1)
             read[lists] += 1
-            open_to[lists] = np.where(read[lists] < PORTIONS, added[:, -1], 0)
-            enough = np.partition(lower[left], -k)[-k]
-            most = open_to.sum()
-            # Before a row that no list has shown is out, few others can be.
-            if worst.sum() + most <= enough and most <= 0.9 * compared_at:
-                upper = lower[left] + (portion[left] >= read).astype(float) @ open_to
-                left, compared_at = left[upper >= enough], most
         return left, read
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

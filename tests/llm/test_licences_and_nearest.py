@@ -105,4 +105,4 @@ def test_reading_stops_before_the_end_of_the_lists():
         scores = vectors @ vectors[i]
         scores[i] = -np.inf
         assert set(np.argsort(-scores, kind="stable")[:5]) <= set(left)
-        assert read.mean() < 0.9 * nearest.PORTIONS and read.min() < nearest.PORTIONS / 2
+        assert read.mean() < 0.8 * nearest.STEPS and read.min() < nearest.STEPS / 2
