@@ -20,6 +20,8 @@ from sessionkit.sources.csv import click_ingest
 
 #: A file counts as new however old it is; by default streams skip files of last week.
 ANY_AGE = "36500d"
+#: Bytes of text that one micro-batch reads, so that many small files don't make many batches.
+BATCH_SIZE = 1 << 30
 
 
 def landing_lines(
@@ -27,7 +29,8 @@ def landing_lines(
 ) -> DataFrame:
     """A stream of ``(file_name, line_no, line)`` for files under
     ``landing_dir``. ``file_name`` is the path relative to the parent of
-    ``landing_dir`` (so it starts with the landing folder's name)."""
+    ``landing_dir`` (so it starts with the landing folder's name). A micro-batch
+    takes up to ``max_files_per_trigger`` files, or else 1 GB of them."""
     reader = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -36,6 +39,8 @@ def landing_lines(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_SIZE)
     raw = reader.load(landing_dir)
     base = os.path.basename(landing_dir.rstrip("/"))
     name = F.regexp_extract(F.col("_metadata.file_path"), "/(" + re.escape(base) + "/.*)$", 1)
