@@ -13,8 +13,14 @@ from tests.test_plans import window_nodes
 DAY_SPREAD = [
     clickstream.top_products_global_scope,
     clickstream.product_time_share,
+    clickstream.product_time_spent,
+    clickstream.top_products,
+    clickstream.sessionize_product_change_global,
     clickstream.sessionize_custom_break,
     clickstream.event_sequence,
+    clickstream.session_attach,
+    clickstream.session_table,
+    clickstream.sessionize_gap,
 ]
 
 
