@@ -27,16 +27,17 @@ DAY = "_day"  # days since 1970
 
 
 def in_days(df: DataFrame, keys: Sequence[str], second: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Put the key columns into ``_series`` and add the ``_day`` of ``second``.
+    """Put the key columns into ``_series`` and add the ``_day`` of ``second``, which is never null.
 
     Key columns stay as columns only if ``keep`` names them. Windows, groups and
     joins on both new columns share one shuffle, in which a hot key is spread
     over its days.
     """
     kept = [c for c in df.columns if c not in keys or c in keep]
-    day = F.floor(F.col(second) / SECONDS_PER_DAY)
-    # A join on the day asks for this too; said here, it is asked of all uses alike.
-    return df.select(*kept, F.struct(*keys).alias(SERIES), day.alias(DAY)).where(F.col(DAY).isNotNull())
+    # A day that can't be null needs no filter before a join on it, which one use of
+    # the rows would have and another not, so that they could not share a shuffle.
+    day = F.coalesce(F.floor(F.col(second) / SECONDS_PER_DAY), F.lit(0).cast("long"))
+    return df.select(*kept, F.struct(*keys).alias(SERIES), day.alias(DAY))
 
 
 def shared_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,9 +50,9 @@ def shared_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _previous(
-    items: DataFrame, order: Sequence[str], levels: Sequence[Sequence[str]], value: str
+    items: DataFrame, order: Sequence[str], levels: Sequence[Sequence[str]], values: Sequence[str], prefix: str
 ) -> DataFrame:
-    """Add ``_prev``: ``value`` of the item just before in ``order``.
+    """Add ``prefix + v`` for each of ``values``: its value on the item just before in ``order``.
 
     ``levels[0]`` partitions the items into blocks contiguous in the order;
     each coarser level groups the blocks of the one before, and the last level
@@ -62,9 +63,9 @@ def _previous(
     part = list(levels[0])
     w = Window.partitionBy(*part).orderBy(*order) if part else Window.orderBy(*order)
     columns = items.columns
-    items = items.withColumn("_pv", F.lag(value).over(w))
+    items = items.withColumns({prefix + v: F.lag(v).over(w) for v in values})
     if not part:
-        return items.withColumnRenamed("_pv", "_prev")
+        return items
     items = items.withColumn("_first", F.row_number().over(w) == 1).withColumn(
         "_last", F.lead(F.lit(1)).over(w).isNull()
     )
@@ -72,15 +73,15 @@ def _previous(
     coarser = [c for level in levels[1:] for c in level]
     group_cols = list(dict.fromkeys([*part, *coarser]))
     # The last item of each block carries the block's value to the next one.
-    groups = items.where(F.col("_last")).select(*group_cols, value)
-    groups = _previous(groups, part, levels[1:], value)
-    carry = groups.select(*part, F.col("_prev").alias("_pg"))
+    groups = items.where(F.col("_last")).select(*group_cols, *values)
+    groups = _previous(groups, part, levels[1:], values, prefix)
+    carry = groups.select(*part, *[F.col(prefix + v).alias(f"_carried_{v}") for v in values])
     if len(levels) == 2:
         # The coarsest groups are calendar days: bounded, safe to broadcast.
         carry = F.broadcast(carry)
     out = items.join(carry, part)
-    prev = F.when(F.col("_first"), F.col("_pg")).otherwise(F.col("_pv"))
-    return out.withColumn("_prev", prev).drop("_pv", "_first", "_last", "_pg")
+    prev = {prefix + v: F.when(F.col("_first"), F.col(f"_carried_{v}")).otherwise(F.col(prefix + v)) for v in values}
+    return out.withColumns(prev).drop("_first", "_last", *[f"_carried_{v}" for v in values])
 
 
 def previous_in_order(
@@ -101,18 +102,13 @@ def previous_in_order(
     holds more than a minute of rows, the minutes of a day, or the days of the
     calendar, and rows are shuffled once.
     """
-    vals = list(values)
     rows = (
-        df.withColumn("_v", F.struct(*[F.col(v) for v in vals]))
-        .withColumn("_min", F.floor(F.col(t) / 60))
+        df.withColumn("_min", F.floor(F.col(t) / 60))
         .withColumn("_day", F.floor(F.col(t) / SECONDS_PER_DAY))
         .where("_min IS NOT NULL AND _day IS NOT NULL")
     )
     levels = [["_min"], ["_day"], []]
-    out = _previous(rows, [t, tiebreak], levels, "_v")
-    for v in vals:
-        out = out.withColumn(prefix + v, F.col("_prev").getField(v))
-    return out.drop("_v", "_min", "_day", "_prev")
+    return _previous(rows, [t, tiebreak], levels, list(values), prefix).drop("_min", "_day")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -107,16 +107,16 @@ def table_change_rule(column: str, gap_seconds: int = 300) -> Sessionizer:
     prev_name = "_table_prev_" + column
 
     def prepare(events: DataFrame, tiebreak: str) -> DataFrame:
-        return previous_in_order(
-            events, SECOND, tiebreak, [column], prefix="_table_prev_"
-        )
+        events = previous_in_order(events, SECOND, tiebreak, [column], prefix="_table_prev_")
+        # A flag is less to move than the previous value.
+        return events.withColumn("_table_changed", F.col(column) != F.col(prev_name)).drop(prev_name)
 
     return Sessionizer(
         gap_seconds=gap_seconds,
-        row_rule=lambda prev, cur: cur(column) != cur(prev_name),
+        row_rule=lambda prev, cur: cur("_table_changed"),
         rule_cols=(column,),
         prepare=prepare,
-        derived_cols=(prev_name,),
+        derived_cols=("_table_changed",),
     )
 
 
@@ -168,8 +168,8 @@ def _with_sessions(
     rows = in_days(rows, keys, SECOND, keep=read)
     in_day = Window.partitionBy(SERIES, DAY).orderBy(SECOND, *order)
     added = {"_prev_t": F.lag(SECOND).over(in_day), "_closes": F.lead(SECOND).over(in_day).isNull()}
-    if read:
-        added["_first"] = F.first(F.struct(*read)).over(in_day)
+    # Plain columns, as a struct would be built, and moved, for this use of the rows alone.
+    added |= {f"_first_{c}": F.first(c).over(in_day) for c in read}
     if has_rule:
         added["_before"] = F.lag(F.struct(*read)).over(in_day)
     rows = shared_columns(rows.withColumns(added), rows.columns)
@@ -201,7 +201,7 @@ def _with_sessions(
         "_opening",
         "_opening_brk",
         "_first_end",
-        *(["_first"] if read else []),
+        *([F.struct(*[F.col(f"_first_{c}").alias(c) for c in read]).alias("_first")] if read else []),
         *([F.struct(*read).alias("_last")] if has_rule else []),
     )
     bounds = _day_bounds(days, rule, condition, bool(read), has_rule)

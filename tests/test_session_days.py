@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
-from sessionkit.operators.sessions import change_rule, gap_rule, sessionize, sessionize_where
+from sessionkit.operators.sessions import change_rule, gap_rule, sessionize, sessionize_where, table_change_rule
 from sessionkit.plans import clickstream
-from tests.test_plans import window_nodes
+from tests.test_plans import plan_text, window_nodes
 
 DAY_SPREAD = [
     clickstream.top_products_global_scope,
@@ -53,3 +54,22 @@ def test_sessions_that_cross_days(spark):
     changes = {1: (1, 1, 2), 2: (1, 1, 2), 3: (1, 1, 2), 4: (2, 3, 3), 5: (3, 6, 7), 6: (3, 6, 7)}
     assert sessions(sessionize(df, ["user_id"], rule=change_rule("product", 100_000))) == changes
     assert sessions(sessionize_where(df, ["user_id"], "lag_seconds > 100000 or event_id = 4")) == changes
+
+
+@pytest.fixture
+def clicks(spark):
+    # Made-up events.
+    return spark.createDataFrame(
+        [(1, "u", "a", "2026-03-01 12:00:00"), (2, "u", "b", "2026-03-01 12:00:01"), (3, "v", "b", "2026-03-02 12:00:00")],
+        "event_id long, user_id string, product string, event_time string",
+    ).selectExpr("event_id", "user_id", "product", "cast(event_time as timestamp_ntz) as event_time")
+
+
+def test_the_table_wide_rule_moves_rows_to_their_day_once(spark, clicks):
+    """The days of a key and the rows themselves come from one shuffle."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(sessionize(clicks, ["user_id"], rule=table_change_rule("product")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_series#\d+, _day#", text)
