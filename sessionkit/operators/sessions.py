@@ -190,6 +190,7 @@ def _with_sessions(
             "_opening": F.min(SECOND).over(so_far),
             "_opening_brk": F.first("_brk").over(so_far),
             "_first_end": F.min(F.when(inside, F.col("_prev_t"))).over(so_far),
+            "_ended": F.when(inside, F.col("_prev_t")),
         }
     )
     days = rows.where("_closes").select(
@@ -206,7 +207,10 @@ def _with_sessions(
     )
     bounds = _day_bounds(days, rule, condition, bool(read), has_rule)
 
-    rows = rows.withColumn("_part_end", F.max(SECOND).over(Window.partitionBy(SERIES, DAY, "_part")))
+    # A part ends where the next one says so. Read in the order at hand, this needs no sort by part.
+    in_order = ", ".join(f"`{c}`" for c in (SECOND, *order))
+    part_end = f"lead(_ended) IGNORE NULLS OVER (PARTITION BY {SERIES}, {DAY} ORDER BY {in_order})"
+    rows = rows.withColumn("_part_end", F.expr(part_end))
     out = rows.join(bounds, [SERIES, DAY])
     first, last = F.col("_part") == 1, F.col("_part") == F.col("_parts")
     return out.select(

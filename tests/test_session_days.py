@@ -65,6 +65,14 @@ def clicks(spark):
     ).selectExpr("event_id", "user_id", "product", "cast(event_time as timestamp_ntz) as event_time")
 
 
+@pytest.mark.parametrize("rule", [gap_rule(), change_rule("product")], ids=["gap", "change"])
+def test_a_day_is_sorted_once(clicks, rule):
+    """Where parts end is read in the order of time, so rows are not sorted by part as well."""
+    text = plan_text(sessionize(clicks, ["user_id"], rule=rule))
+    assert "Sort [_series" in text
+    assert not re.search(r"Sort \[.*_part#", text)
+
+
 def test_the_table_wide_rule_moves_rows_to_their_day_once(spark, clicks):
     """The days of a key and the rows themselves come from one shuffle."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
