@@ -25,19 +25,31 @@ SECONDS_PER_DAY = 86_400
 SERIES = "_series"  # the key columns in one value, in which NULL equals NULL
 DAY = "_day"  # days since 1970
 
+ROWS_PER_PARTITION = 500_000
 
-def in_days(df: DataFrame, keys: Sequence[str], second: str, keep: Sequence[str] = ()) -> DataFrame:
+
+def partitions_for(df: DataFrame) -> int | None:
+    """How many partitions hold half a million rows of ``df`` each; None where the
+    session's own number of shuffle partitions is as high."""
+    needed = -(-df.count() // ROWS_PER_PARTITION)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def in_days(
+    df: DataFrame, keys: Sequence[str], second: str, keep: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
     """Put the key columns into ``_series`` and add the ``_day`` of ``second``, which is never null.
 
     Key columns stay as columns only if ``keep`` names them. Windows, groups and
     joins on both new columns share one shuffle, in which a hot key is spread
-    over its days.
+    over its days. ``partitions`` is their number in that shuffle, if not the session's.
     """
     kept = [c for c in df.columns if c not in keys or c in keep]
     # A day that can't be null needs no filter before a join on it, which one use of
     # the rows would have and another not, so that they could not share a shuffle.
     day = F.coalesce(F.floor(F.col(second) / SECONDS_PER_DAY), F.lit(0).cast("long"))
-    return df.select(*kept, F.struct(*keys).alias(SERIES), day.alias(DAY))
+    rows = df.select(*kept, F.struct(*keys).alias(SERIES), day.alias(DAY))
+    return rows.repartition(partitions, SERIES, DAY) if partitions else rows
 
 
 def shared_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -13,17 +13,19 @@ How it scales
 No window spans the whole history of a key, so a hot key (a crawler holding a
 tenth of all rows) is spread over many tasks:
 
-1. Rows are brought together by key and day. Windows over one day of a key
-   split it at breaks into parts, as if a session started with the day.
+1. Rows are brought together by key and day, in partitions whose number grows
+   with the rows. Windows over one day of a key split it at breaks into parts,
+   as if a session started with the day.
 2. A table with one row per key and day tells whether the first part of a day
    goes on with a session of an earlier day, how many sessions came before,
    and where sessions that cross midnight start and end.
 3. That table is joined back on key and day, for which no row moves again.
 
-Where a gap alone decides, rows are first collapsed to one row per key and
-second if only seconds matter, with partial aggregation before the shuffle.
+If only seconds matter, what they need of their rows is added up in the order
+that the rows already have, and one row per key and second goes on.
 
-All functions are lazy and use only built-in expressions.
+Results are lazy, but for a count of the given rows, and use only built-in
+expressions.
 """
 
 from __future__ import annotations
@@ -35,7 +37,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionkit.functions.time import epoch_seconds, ntz_from_seconds
-from sessionkit.operators.ordering import DAY, SERIES, in_days, previous_in_order, shared_columns
+from sessionkit.operators.ordering import (
+    DAY,
+    SERIES,
+    in_days,
+    partitions_for,
+    previous_in_order,
+    shared_columns,
+)
 
 # A row rule gets two accessors, ``prev(name)`` and ``cur(name)``, each giving
 # the named column of the previous or the current event, and returns a boolean
@@ -125,12 +134,11 @@ def with_seconds(df: DataFrame, ts: str) -> DataFrame:
     return df.where(F.col(ts).isNotNull()).withColumn(SECOND, epoch_seconds(ts))
 
 
-def _carry_aggs(flags: dict[str, Column], sets: dict[str, str]) -> list[Column]:
-    """Row-level aggregates carried into the second table."""
-    out = [F.coalesce(F.max(expr), F.lit(False)).alias(name) for name, expr in flags.items()]
+def _carry_aggs(flags: Sequence[str], sets: dict[str, str]) -> dict[str, Column]:
+    """Aggregates of a second's rows carried into the second table."""
+    out = {name: F.max(F.coalesce(name, F.lit(False))) for name in flags}
     # Values are wrapped in a struct so that NULL is kept as a value of its own.
-    out += [F.collect_set(F.struct(F.col(c).alias("v"))).alias(name) for name, c in sets.items()]
-    return out
+    return out | {name: F.collect_set(F.struct(F.col(c).alias("v"))) for name, c in sets.items()}
 
 
 def _mark_breaks(table: DataFrame, lag: Column, rule: Sessionizer, condition: str | None) -> DataFrame:
@@ -154,18 +162,21 @@ def _with_sessions(
     order: Sequence[str],
     rule: Sessionizer,
     condition: str | None = None,
+    partitions: int | None = None,
+    per_second: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``_prev_t`` (second of the key's previous row), ``session_no``,
     ``_start`` and ``_end`` to every row.
 
-    Rows of a key are ordered by ``_t``, then ``order``. The result stays
-    partitioned by the added columns ``_series`` and ``_day``.
+    Rows of a key are ordered by ``_t``, then ``order``. With ``per_second``, only
+    the first row of each second is kept, with these aggregates of the second's
+    rows, which take the place of columns of the same name.
     """
-    columns = rows.columns
+    columns = list(dict.fromkeys([*rows.columns, *(per_second or {})]))
     # What a break at the first row of a day can depend on.
     read = columns if condition is not None else [*rule.rule_cols, *rule.derived_cols]
     has_rule = condition is None and rule.row_rule is not None
-    rows = in_days(rows, keys, SECOND, keep=read)
+    rows = in_days(rows, keys, SECOND, keep=read, partitions=partitions)
     in_day = Window.partitionBy(SERIES, DAY).orderBy(SECOND, *order)
     added = {"_prev_t": F.lag(SECOND).over(in_day), "_closes": F.lead(SECOND).over(in_day).isNull()}
     # Plain columns, as a struct would be built, and moved, for this use of the rows alone.
@@ -179,18 +190,27 @@ def _with_sessions(
     # before a day's first row is looked at below.
     opens_day = F.col("_prev_t").isNull()
     of_second = Window.partitionBy(SERIES, DAY, SECOND)
-    rows = rows.withColumn("_brk", F.max(~opens_day & F.col("_brk")).over(of_second))
+    brk = ~opens_day & F.col("_brk")
+    if has_rule or condition is not None:
+        # A gap alone breaks on the first row of a second only.
+        brk = F.max(brk).over(of_second)
+    carried = {name: agg.over(of_second) for name, agg in (per_second or {}).items()}
+    rows = rows.withColumns({"_brk": brk, **carried})
     inside = F.col("_brk") & (F.col("_prev_t") < F.col(SECOND))
     starts = opens_day | F.coalesce(inside, F.lit(False))
-    so_far = Window.partitionBy(SERIES, DAY).orderBy(SECOND)
+    # Parts start on the first row of a second, so one order serves all that follows.
+    rows = rows.withColumns({"_starts": starts, "_ended": F.when(inside, F.col("_prev_t"))})
+    in_order = ", ".join(f"`{c}`" for c in (SECOND, *order))
+    part_end = f"lead(_ended) IGNORE NULLS OVER (PARTITION BY {SERIES}, {DAY} ORDER BY {in_order})"
     rows = rows.withColumns(
         {
-            "_part": F.sum(starts.cast("long")).over(so_far),
-            "_part_start": F.max(F.when(starts, F.col(SECOND))).over(so_far),
-            "_opening": F.min(SECOND).over(so_far),
-            "_opening_brk": F.first("_brk").over(so_far),
-            "_first_end": F.min(F.when(inside, F.col("_prev_t"))).over(so_far),
-            "_ended": F.when(inside, F.col("_prev_t")),
+            "_part": F.sum(F.col("_starts").cast("long")).over(in_day),
+            "_part_start": F.max(F.when(F.col("_starts"), F.col(SECOND))).over(in_day),
+            "_opening": F.min(SECOND).over(in_day),
+            "_opening_brk": F.first("_brk").over(in_day),
+            "_first_end": F.min("_ended").over(in_day),
+            # A part ends where the next one says so.
+            "_part_end": F.expr(part_end),
         }
     )
     days = rows.where("_closes").select(
@@ -205,12 +225,12 @@ def _with_sessions(
         *([F.struct(*[F.col(f"_first_{c}").alias(c) for c in read]).alias("_first")] if read else []),
         *([F.struct(*read).alias("_last")] if has_rule else []),
     )
+    if partitions:
+        days = days.repartition(partitions, SERIES)
     bounds = _day_bounds(days, rule, condition, bool(read), has_rule)
 
-    # A part ends where the next one says so. Read in the order at hand, this needs no sort by part.
-    in_order = ", ".join(f"`{c}`" for c in (SECOND, *order))
-    part_end = f"lead(_ended) IGNORE NULLS OVER (PARTITION BY {SERIES}, {DAY} ORDER BY {in_order})"
-    rows = rows.withColumn("_part_end", F.expr(part_end))
+    if per_second is not None:
+        rows = rows.where(F.col("_prev_t").isNull() | (F.col("_prev_t") < F.col(SECOND)))
     out = rows.join(bounds, [SERIES, DAY])
     first, last = F.col("_part") == 1, F.col("_part") == F.col("_parts")
     return out.select(
@@ -279,22 +299,14 @@ def second_sessions(
     keys = list(keys)
     flags = dict(flags or {})
     sets = dict(sets or {})
-    count = F.count(F.lit(1)).alias(COUNT)
-    if rule.row_rule is None:
-        secs = rows.groupBy(*keys, SECOND).agg(count, *_carry_aggs(flags, sets))
-        out = _with_sessions(secs, keys, [], rule)
-    else:
-        cols = dict.fromkeys([*keys, SECOND, tiebreak, *rule.rule_cols, *sets.values()])
-        rows = rows.select(*cols, *[expr.alias(name) for name, expr in flags.items()])
-        rows = _with_sessions(_prepared(rows, tiebreak, rule), keys, [tiebreak], rule)
-        # Rows of a second already lie together, so this moves none.
-        earlier = F.when(F.col("_prev_t") < F.col(SECOND), F.col("_prev_t"))
-        out = rows.groupBy(SERIES, DAY, SECOND).agg(
-            count,
-            F.min(earlier).alias("_prev_t"),
-            *[F.max(c).alias(c) for c in ("session_no", "_start", "_end")],
-            *_carry_aggs({name: F.col(name) for name in flags}, sets),
-        ).withColumns({k: F.col(SERIES).getField(k) for k in keys})
+    order = [] if rule.row_rule is None else [tiebreak]
+    cols = dict.fromkeys([*keys, SECOND, *order, *rule.rule_cols, *sets.values()])
+    partitions = partitions_for(rows)
+    rows = rows.select(*cols, *[expr.alias(name) for name, expr in flags.items()])
+    per_second = {COUNT: F.count(F.lit(1)), **_carry_aggs(list(flags), sets)}
+    out = _with_sessions(
+        _prepared(rows, tiebreak, rule), keys, order, rule, partitions=partitions, per_second=per_second
+    )
     return out.select(
         *keys, SECOND, COUNT, "_prev_t", "session_no", "_start", "_end", *flags, *sets
     )
@@ -322,8 +334,9 @@ def sessionize(
     rows = with_seconds(df, ts)
     if ts not in (*keys, tiebreak, *rule.rule_cols):
         rows = rows.drop(ts)
+    partitions = partitions_for(df)
     rows = _prepared(rows, tiebreak, rule)
-    return _with_bounds(_with_sessions(rows, list(keys), [tiebreak], rule), ts, df.columns)
+    return _with_bounds(_with_sessions(rows, list(keys), [tiebreak], rule, partitions=partitions), ts, df.columns)
 
 
 def _with_bounds(rows: DataFrame, ts: str, columns: Sequence[str]) -> DataFrame:
@@ -354,7 +367,7 @@ def sessionize_where(
     # The condition's ``lag_seconds`` must not replace a column of the events.
     own = {"lag_seconds": "_own_lag_seconds"} if "lag_seconds" in df.columns else {}
     rows = with_seconds(df, ts).withColumnsRenamed(own)
-    rows = _with_sessions(rows, list(keys), [tiebreak], gap_rule(), condition)
+    rows = _with_sessions(rows, list(keys), [tiebreak], gap_rule(), condition, partitions_for(df))
     return _with_bounds(rows.withColumnsRenamed({v: k for k, v in own.items()}), ts, df.columns)
 
 

@@ -7,9 +7,11 @@ import re
 
 import pytest
 
+from sessionkit.operators import ordering
 from sessionkit.operators.sessions import change_rule, gap_rule, sessionize, sessionize_where, table_change_rule
 from sessionkit.plans import clickstream
-from tests.test_plans import plan_text, window_nodes
+from sessionkit.sources.tables import click_events
+from tests.test_plans import optimized_text, plan_text, window_nodes
 
 DAY_SPREAD = [
     clickstream.top_products_global_scope,
@@ -81,3 +83,18 @@ def test_the_table_wide_rule_moves_rows_to_their_day_once(spark, clicks):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert re.search(r"ReusedExchange .*hashpartitioning\(_series#\d+, _day#", text)
+
+
+GROWING = [
+    clickstream.top_products_global_scope,
+]
+
+
+@pytest.mark.parametrize("query", GROWING, ids=lambda q: q.__name__)
+def test_more_rows_are_dealt_to_more_partitions(spark, data_root, monkeypatch, query):
+    """A task holds as many rows of a large table as of a small one."""
+    folder = os.path.join(data_root, "sf0.001")
+    rows = click_events(spark, folder).count()
+    monkeypatch.setattr(ordering, "ROWS_PER_PARTITION", rows // 20)
+    text = optimized_text(query(spark, folder))
+    assert re.search(r"RepartitionByExpression \[_series#\d+, _day#\d+L?\], 2[01]\b", text)
