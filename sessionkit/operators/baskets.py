@@ -27,13 +27,14 @@ def overlapping_sets(members: DataFrame, set_col: str, member: str, least: float
     of the smaller set's first members: leaving out all of those leaves too few.
     So only these look for partners, and a member of very many sets is hardly ever
     among them. What they find is counted exactly. The common order is built from
-    buckets, so no large set is sorted in one task.
+    buckets, so no large set is sorted in one task. Members are never broadcast, as
+    their number grows without bound.
     """
     spark = members.sparkSession
     rows = members.select(F.col(set_col).alias("a"), F.col(member).alias("m")).dropna().distinct()
     sizes = rows.groupBy("a").agg(F.count(F.lit(1)).alias("size"))
     spread = rows.groupBy("m").agg(F.count(F.lit(1)).alias("sets"))
-    known = write_table(rows.join(sizes, "a").join(spread, "m"), run_folder(spark, "set_members"))
+    known = write_table(rows.join(sizes, "a").join(spread.hint("merge"), "m"), run_folder(spark, "set_members"))
 
     bucket = F.pmod(F.xxhash64("m"), F.lit(_BUCKETS))
     order = [(["a", "sets", "bucket"], ["m"]), (["a", "sets"], ["bucket"]), (["a"], ["sets"])]
@@ -44,11 +45,11 @@ def overlapping_sets(members: DataFrame, set_col: str, member: str, least: float
     others = known.select(F.col("a").alias("b"), F.col("size").alias("size_b"), "m")
     # Of two sets of one size either finds the other.
     candidates = (
-        first.join(others, "m").where("a != b AND size <= size_b").select("a", "b", "size", "size_b").distinct()
+        first.join(others.hint("merge"), "m").where("a != b AND size <= size_b").select("a", "b", "size", "size_b").distinct()
     )
     shared = (
-        candidates.join(known.select("a", "m"), "a")
-        .join(known.select(F.col("a").alias("b"), "m"), ["b", "m"])
+        candidates.join(known.select("a", "m").hint("merge"), "a")
+        .join(known.select(F.col("a").alias("b"), "m").hint("merge"), ["b", "m"])
         .groupBy("a", "b", "size", "size_b")
         .agg(F.count(F.lit(1)).alias("shared"))
         .where(F.col("shared") >= needed)

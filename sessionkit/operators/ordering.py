@@ -204,5 +204,6 @@ def rows_before(
     groups = rows_before(groups, levels[1:], "_gsize").select(
         *part, F.col("_before").alias("_gbefore")
     )
-    out = join_null_safe(items, groups, part)
+    # There can be as many groups as rows: too many to broadcast.
+    out = join_null_safe(items, groups.hint("merge"), part)
     return out.withColumn("_before", F.col("_off") + F.col("_gbefore")).drop("_off", "_gbefore")
