@@ -283,6 +283,7 @@ def second_sessions(
     rule: Sessionizer | None = None,
     flags: dict[str, Column] | None = None,
     sets: dict[str, str] | None = None,
+    last: dict[str, str] | None = None,
 ) -> DataFrame:
     """Session of every (key, second) in which the key has events.
 
@@ -293,22 +294,35 @@ def second_sessions(
 
     ``flags`` maps names to boolean row expressions, OR-ed per second;
     ``sets`` maps names to columns whose distinct values per second are kept
-    as ``array<struct<v>>`` (NULL included).
+    as ``array<struct<v>>`` (NULL included); ``last`` maps names to columns
+    whose last value per second, by ``tiebreak``, is kept (NULLs don't count).
     """
     rule = rule or gap_rule()
     keys = list(keys)
     flags = dict(flags or {})
     sets = dict(sets or {})
+    last = dict(last or {})
     order = [] if rule.row_rule is None else [tiebreak]
-    cols = dict.fromkeys([*keys, SECOND, *order, *rule.rule_cols, *sets.values()])
+    read = [*order, *rule.rule_cols, *sets.values(), *([tiebreak, *last.values()] if last else [])]
+    cols = dict.fromkeys([*keys, SECOND, *read])
     partitions = partitions_for(rows)
     rows = rows.select(*cols, *[expr.alias(name) for name, expr in flags.items()])
     per_second = {COUNT: F.count(F.lit(1)), **_carry_aggs(list(flags), sets)}
+    per_second |= {name: F.max(F.when(F.col(c).isNotNull(), F.struct(tiebreak, c))) for name, c in last.items()}
     out = _with_sessions(
         _prepared(rows, tiebreak, rule), keys, order, rule, partitions=partitions, per_second=per_second
     )
     return out.select(
-        *keys, SECOND, COUNT, "_prev_t", "session_no", "_start", "_end", *flags, *sets
+        *keys,
+        SECOND,
+        COUNT,
+        "_prev_t",
+        "session_no",
+        "_start",
+        "_end",
+        *flags,
+        *sets,
+        *[F.col(name).getField(c).alias(name) for name, c in last.items()],
     )
 
 

@@ -85,21 +85,12 @@ def session_product_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     gap session. A session's product is that of its last event with one.
     """
     rows = with_seconds(click_events(spark, base_dir).select(*EVENT_COLUMNS), "event_time")
-    seconds = second_sessions(rows, KEYS, rule=change_rule("product", GAP))
-    products = (
-        rows.where("product IS NOT NULL")
-        .groupBy(*KEYS, SECOND)
-        .agg(F.max(F.struct("event_id", "product")).alias("_seen"))
-    )
-    seen = F.when(F.col("_seen").isNotNull(), F.struct(SECOND, "_seen.product"))
-    sessions = (
-        join_null_safe(seconds.select(*KEYS, SECOND, "session_no"), products, [*KEYS, SECOND], "left")
-        .groupBy(*KEYS, "session_no")
-        .agg(
-            F.min(SECOND).alias("_start"),
-            F.max(SECOND).alias("_end"),
-            F.max(seen).getField("product").alias("to_product"),
-        )
+    seconds = second_sessions(rows, KEYS, rule=change_rule("product", GAP), last={"_product": "product"})
+    seen = F.when(F.col("_product").isNotNull(), F.struct(SECOND, "_product"))
+    sessions = seconds.groupBy(*KEYS, "session_no").agg(
+        F.min(SECOND).alias("_start"),
+        F.max(SECOND).alias("_end"),
+        F.max(seen).getField("_product").alias("to_product"),
     )
     series = Window.partitionBy(*KEYS).orderBy("session_no")
     moves = (

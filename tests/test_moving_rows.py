@@ -21,6 +21,20 @@ def plain_plans(spark):
     spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_the_last_value_of_a_second(spark):
+    # Made-up events of one second and the next.
+    rows = [(1, "u", 5, "a"), (3, "u", 5, None), (2, "u", 5, "b"), (4, "u", 6, None)]
+    df = spark.createDataFrame(rows, "event_id long, user_id string, _t long, product string")
+    found = second_sessions(df, ["user_id"], rule=gap_rule(), last={"seen": "product"})
+    assert sorted(map(tuple, found.select("_t", "_n", "seen").collect())) == [(5, 3, "b"), (6, 1, None)]
+
+
+def test_paths_read_products_with_the_sessions(spark, data_root, plain_plans):
+    """Products come from the rows that sessions are made of, not from a second shuffle of the events."""
+    text = plan_text(behaviour.session_product_paths(spark, os.path.join(data_root, "sf0.001")))
+    assert not re.search(r"hashpartitioning\([^)]*_t#", text)
+
+
 def test_members_of_sets_are_not_broadcast(spark, plain_plans):
     # Made-up buyers of two products.
     members = spark.createDataFrame([("a", "u"), ("b", "u"), ("b", "v")], "item string, user string")
