@@ -53,6 +53,7 @@ RowRule = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 SECOND = "_t"  # whole epoch seconds of the event
 COUNT = "_n"  # rows collapsed into one
+_PLACE = "_place"  # a number for the day of a key
 
 
 @dataclass(frozen=True)
@@ -177,10 +178,17 @@ def _with_sessions(
     read = columns if condition is not None else [*rule.rule_cols, *rule.derived_cols]
     has_rule = condition is None and rule.row_rule is not None
     rows = in_days(rows, keys, SECOND, keep=read, partitions=partitions)
-    in_day = Window.partitionBy(SERIES, DAY).orderBy(SECOND, *order)
+    if not partitions:
+        rows = rows.repartition(SERIES, DAY)
+    # Rows are sorted by a number first, as most comparisons then end there. It is
+    # taken after the shuffle, so it never moves.
+    rows = rows.withColumn(_PLACE, F.xxhash64(SERIES, DAY))
+    day = [_PLACE, SERIES, DAY]
+    in_day = Window.partitionBy(*day).orderBy(SECOND, *order)
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {"_prev_t": F.lag(SECOND).over(in_day), "_closes": F.lead(SECOND).over(in_day).isNull()}
     # Plain columns, as a struct would be built, and moved, for this use of the rows alone.
-    added |= {f"_first_{c}": F.first(c).over(in_day) for c in read}
+    added |= {f"_first_{c}": F.first(c).over(so_far) for c in read}
     if has_rule:
         added["_before"] = F.lag(F.struct(*read)).over(in_day)
     rows = shared_columns(rows.withColumns(added), rows.columns)
@@ -189,7 +197,7 @@ def _with_sessions(
     # A break on any row of a second starts a part at that second. What lies
     # before a day's first row is looked at below.
     opens_day = F.col("_prev_t").isNull()
-    of_second = Window.partitionBy(SERIES, DAY, SECOND)
+    of_second = Window.partitionBy(*day, SECOND)
     brk = ~opens_day & F.col("_brk")
     if has_rule or condition is not None:
         # A gap alone breaks on the first row of a second only.
@@ -201,14 +209,14 @@ def _with_sessions(
     # Parts start on the first row of a second, so one order serves all that follows.
     rows = rows.withColumns({"_starts": starts, "_ended": F.when(inside, F.col("_prev_t"))})
     in_order = ", ".join(f"`{c}`" for c in (SECOND, *order))
-    part_end = f"lead(_ended) IGNORE NULLS OVER (PARTITION BY {SERIES}, {DAY} ORDER BY {in_order})"
+    part_end = f"lead(_ended) IGNORE NULLS OVER (PARTITION BY {', '.join(day)} ORDER BY {in_order})"
     rows = rows.withColumns(
         {
-            "_part": F.sum(F.col("_starts").cast("long")).over(in_day),
-            "_part_start": F.max(F.when(F.col("_starts"), F.col(SECOND))).over(in_day),
-            "_opening": F.min(SECOND).over(in_day),
-            "_opening_brk": F.first("_brk").over(in_day),
-            "_first_end": F.min("_ended").over(in_day),
+            "_part": F.sum(F.col("_starts").cast("long")).over(so_far),
+            "_part_start": F.max(F.when(F.col("_starts"), F.col(SECOND))).over(so_far),
+            "_opening": F.min(SECOND).over(so_far),
+            "_opening_brk": F.first("_brk").over(so_far),
+            "_first_end": F.min("_ended").over(so_far),
             # A part ends where the next one says so.
             "_part_end": F.expr(part_end),
         }
@@ -231,7 +239,8 @@ def _with_sessions(
 
     if per_second is not None:
         rows = rows.where(F.col("_prev_t").isNull() | (F.col("_prev_t") < F.col(SECOND)))
-    out = rows.join(bounds, [SERIES, DAY])
+    # A partition's days are fewer than its rows, so they are looked up unsorted.
+    out = rows.join(bounds.hint("shuffle_hash"), [SERIES, DAY])
     first, last = F.col("_part") == 1, F.col("_part") == F.col("_parts")
     return out.select(
         *[F.col(c) if c in rows.columns else F.col(SERIES).getField(c).alias(c) for c in columns],

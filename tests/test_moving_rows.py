@@ -41,3 +41,10 @@ def test_members_of_sets_are_not_broadcast(spark, plain_plans):
     pairs = overlapping_sets(members, "item", "user")
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 2, 1)]
     assert "Broadcast" not in plan_text(pairs)
+
+
+@pytest.mark.parametrize("query", [clickstream.product_time_share], ids=lambda q: q.__name__)
+def test_days_of_a_key_are_looked_up_unsorted(spark, data_root, query):
+    """A task holds the few days of its keys, not a second sorted copy of rows beside the first."""
+    text = plan_text(query(spark, os.path.join(data_root, "sf0.001")))
+    assert re.search(r"ShuffledHashJoin \[_series#\d+, _day#", text)
