@@ -154,28 +154,25 @@ def dense_rank_seconds(df: DataFrame, col: str, name: str) -> DataFrame:
     """Add ``name``: the dense rank from 1 of the whole-seconds column ``col``
     among all rows of the table.
 
-    Distinct values are ranked within their day (at most 86,400 per day) and
-    offset by the distinct values of all earlier days; only the day table
-    passes through one partition.
+    The seconds in use are kept as the bits of one number per minute. A rank is
+    the count of bits in earlier minutes and in the minute up to the second, so
+    the rows themselves never move, however many share a second.
     """
-    day = F.floor(F.col(col) / SECONDS_PER_DAY)
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_day", day)
-    in_day = distinct.withColumn(
-        "_in_day", F.row_number().over(Window.partitionBy("_day").orderBy(col)).cast("long")
-    )
-    days = distinct.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    days = days.withColumn(
-        "_before_day",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    # One row per distinct day: bounded by the calendar, safe to broadcast.
-    ranked = in_day.join(F.broadcast(days.select("_day", "_before_day")), "_day").select(
-        col, (F.col("_before_day") + F.col("_in_day")).alias(name)
-    )
-    return join_null_safe(df, ranked, [col], "left")
+    minute = F.floor(F.col(col) / 60)
+    bit = f"shiftleft(1L, cast(pmod(`{col}`, 60) as int))"
+    minutes = df.where(F.col(col).isNotNull()).groupBy(minute.alias("_minute")).agg(F.expr(f"bit_or({bit})").alias("_used"))
+    minutes = minutes.withColumn("_day", F.floor(F.col("_minute") / 1440)).withColumn("_n", F.bit_count("_used"))
+    earlier = (Window.unboundedPreceding, -1)
+    in_day = F.sum("_n").over(Window.partitionBy("_day").orderBy("_minute").rowsBetween(*earlier))
+    days = minutes.groupBy("_day").agg(F.sum("_n").alias("_n"))
+    before_day = F.sum("_n").over(Window.orderBy("_day").rowsBetween(*earlier))
+    days = days.select("_day", F.coalesce(before_day, F.lit(0)).alias("_before_day"))
+    # At most one row per day and per minute of the calendar, safe to broadcast.
+    ranked = minutes.withColumn("_in_day", F.coalesce(in_day, F.lit(0))).join(F.broadcast(days), "_day")
+    ranked = ranked.select("_minute", "_used", (F.col("_before_day") + F.col("_in_day")).alias("_before"))
+    up_to = F.expr(f"bit_count(_used & (2 * {bit} - 1))")
+    out = df.join(F.broadcast(ranked), minute == F.col("_minute"), "left")
+    return out.select(*df.columns, (F.col("_before") + up_to).alias(name))
 
 
 def rows_before(

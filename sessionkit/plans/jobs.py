@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionkit.config import job_folder, run_folder
-from sessionkit.functions.time import epoch_seconds, local_to_utc, ntz_from_seconds
+from sessionkit.functions.time import epoch_ntz, epoch_seconds, local_to_utc
 from sessionkit.operators import metrics
 from sessionkit.operators.incremental import (
     batch_sessions,
@@ -30,13 +30,11 @@ from sessionkit.operators.session_routes import (
     session_table,
 )
 from sessionkit.operators.sessions import (
-    SECOND,
     Sessionizer,
     change_rule,
     gap_rule,
-    second_sessions,
     session_summary,
-    with_seconds,
+    sessionize,
 )
 from sessionkit.operators.snapshots import keys_not_null, mark_latest
 from sessionkit.operators.cleaning import utc_day
@@ -87,29 +85,15 @@ def sessionize_utc(events: DataFrame, rule: Sessionizer, out: str) -> DataFrame:
     """Sessionize events on their UTC time (event_time read as client local
     time) and number sessions table-wide by the dense rank of their end.
 
-    The session of each active second is written to ``out`` first, as the
-    ranking reads it several times.
+    The events with their sessions are written to ``out`` first, as the ranking
+    reads them twice.
     """
-    utc = events.withColumn("event_time", local_to_utc("event_time"))
-    rows = with_seconds(utc, "event_time")
-    secs = write_table(
-        second_sessions(rows, KEYS, rule=rule).select(*KEYS, SECOND, "session_no", "_start", "_end"),
-        os.path.join(out, "seconds"),
-    )
-    ided = dense_rank_seconds(secs, "_end", "session_id")
-    joined = join_null_safe(rows, ided, [*KEYS, SECOND])
-    return joined.select(
-        "event_id",
-        "category",
-        "product",
-        "user_id",
-        ntz_from_seconds(SECOND).alias("event_time"),
-        "event_type",
-        "session_no",
-        ntz_from_seconds("_start").alias("session_start"),
-        ntz_from_seconds("_end").alias("session_end"),
-        F.col("session_id").cast("long"),
-    )
+    timed = events.where("event_time IS NOT NULL")
+    # A time that can't be null needs no later check, which would convert it once more.
+    utc = timed.withColumn("event_time", F.coalesce(local_to_utc("event_time"), epoch_ntz()))
+    found = write_table(sessionize(utc, KEYS, rule=rule), os.path.join(out, "sessions"))
+    ranked = dense_rank_seconds(found.withColumn("_end", epoch_seconds("session_end")), "_end", "session_id")
+    return ranked.drop("_end")
 
 
 def gap_session_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

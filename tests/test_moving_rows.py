@@ -21,6 +21,16 @@ def plain_plans(spark):
     spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_ranking_seconds_leaves_rows_in_place(spark, plain_plans):
+    # Made-up seconds around a minute and a day, before and after 1970.
+    seconds = [None, -61, -1, 0, 0, 59, 60, 86_399, 86_400, 86_400]
+    ranked = dense_rank_seconds(spark.createDataFrame([(s,) for s in seconds], "t long"), "t", "rank")
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(
+        zip(seconds, [None, 1, 2, 3, 3, 4, 5, 6, 7, 7]), key=str
+    )
+    assert "SortMergeJoin" not in plan_text(ranked)
+
+
 def test_the_last_value_of_a_second(spark):
     # Made-up events of one second and the next.
     rows = [(1, "u", 5, "a"), (3, "u", 5, None), (2, "u", 5, "b"), (4, "u", 6, None)]
